@@ -73,3 +73,5 @@ SELECT a.audit_id, report_id, a.submitter_id, a.business_date, product_code, cur
 FROM acc a JOIN last l ON a.submitter_id IS NOT DISTINCT FROM l.submitter_id
   AND a.business_date IS NOT DISTINCT FROM l.business_date AND a.audit_id = l.last_id
 """
+
+RULE_HITS = MANDATORY_COLUMN_HITS + " UNION ALL " + DOMAIN_VALUE_HITS

@@ -184,3 +184,38 @@ def pending_dates(last_history_date: dt.date | None, as_of: dt.date,
 
 def empty_report(spark) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA)
+
+
+def update_report_history(spark, positions: DataFrame, firms: DataFrame, history_path: str,
+                          publish_root: str, as_of: dt.date,
+                          first_month: dt.date | None = None) -> DataFrame:
+    """Compute only the months after the stored history and append them.
+
+    Pending dates are the month-end weekdays from the month after the last
+    stored date while they fall before ``as_of``.  With none pending the
+    job returns no rows and writes nothing; run twice, the second run finds
+    nothing pending.  After appending, the whole history is published as a
+    formatted CSV under a dated name and under a "current" name.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    from millrace.functions.formatting import format_report
+    from millrace.session import reliable_checkpoint
+
+    try:
+        last = spark.read.parquet(history_path).agg(F.max("date").alias("d")).first()["d"]
+    except AnalysisException:
+        last = None
+    dates = pending_dates(last, as_of, first_month)
+    if not dates:
+        return empty_report(spark)
+    new = reliable_checkpoint(concentration_report(positions, firms, dates))
+    if new.isEmpty():
+        return new
+    new.write.mode("append").parquet(history_path)
+    history = spark.read.parquet(history_path)
+    formatted = format_report(history, "date", REPORT_COLUMNS[1:11], REPORT_COLUMNS[11:])
+    for name in (f"concentration_{as_of.strftime('%Y%m%d')}", "concentration_current"):
+        formatted.coalesce(1).write.mode("overwrite").option("header", True) \
+            .csv(f"{publish_root}/{name}")
+    return new

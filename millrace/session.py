@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,3 +55,14 @@ def at_most(df: DataFrame, max_rows: int) -> bool:
     broadcast or a driver-side collect of a specification table.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send ``module_name``'s functions to Python workers by value.
+
+    Modules whose functions run inside ``mapInPandas``/``applyInPandas``
+    call this, so tasks work even where the package is not installed on the
+    executors (on a cluster, shipping the package with ``--py-files`` does
+    the same).
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
