@@ -133,13 +133,37 @@ def segment_origin_totals(sums: DataFrame) -> DataFrame:
 
 def concentration_report(positions: DataFrame, firms: DataFrame,
                          dates: Sequence[dt.date]) -> DataFrame:
-    """The 14-column report, one row per date of ``dates`` with customer rows."""
+    """The 14-column report, one row per date of ``dates`` with customer rows.
+
+    One pass: the (date, name) sums are ranked within each date and then
+    reduced per date to both the segment totals and the top-five shares, so
+    positions are scanned and shuffled once.  Names with house margin only
+    rank after every customer value (their customer measures are NULL), so
+    they never change a share.
+    """
     sums = name_sums(eligible_with_names(positions, firms, dates))
-    totals = segment_origin_totals(sums)
-    shares = top5_shares(firm_customer_totals(sums))
-    return (totals.join(shares, "report_date", "left")
-            .withColumnRenamed("report_date", "date")
-            .select(*REPORT_COLUMNS))
+    totals = sums.select("*", _dec(F.col("cfo")).alias("cfo_d"),
+                         _dec(F.col("cswaps")).alias("cswaps_d"),
+                         _dec(sum_skip_nulls("cfo", "cswaps")).alias("ctot")) \
+        .drop("cfo", "cswaps").withColumnRenamed("cfo_d", "cfo") \
+        .withColumnRenamed("cswaps_d", "cswaps")
+    ranked = firm_rank_mask(totals)
+    per_date = ranked.groupBy("report_date").agg(
+        *[F.sum(c).alias(c) for c in ("fo_c", "fo_h", "cds_c", "cds_h", "irs_c", "irs_h")],
+        F.sum("n_customer").alias("n_customer"),
+        *[F.try_divide(F.sum(sel).cast("double"), F.sum(m).cast("double")).alias(out)
+          for out, m, sel in (("fo_top5", "cfo", "fo_sel"), ("swaps_top5", "cswaps", "swaps_sel"),
+                              ("total_top5", "ctot", "tot_sel"))])
+    cds = sum_skip_nulls("cds_c", "cds_h")
+    irs = sum_skip_nulls("irs_c", "irs_h")
+    futures = sum_skip_nulls("fo_c", "fo_h")
+    return (per_date.where(F.col("n_customer") > 0)
+            .select(F.col("report_date").alias("date"),
+                    _dec(sum_skip_nulls(cds, irs + futures)).alias("total"),
+                    _dec(futures).alias("futures"), _dec(cds).alias("cds"), _dec(irs).alias("irs"),
+                    *[_dec(F.col(c)).alias(c) for c in
+                      ("fo_c", "fo_h", "cds_c", "cds_h", "irs_c", "irs_h")],
+                    "fo_top5", "swaps_top5", "total_top5"))
 
 
 def month_end_dates(start: dt.date, end: dt.date) -> list[dt.date]:
