@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import literal_calendar, month_end, widen_range
 from millrace.operators.dedup import business_key, keep_latest
-from millrace.session import reliable_checkpoint
+from millrace.session import materialize
 
 RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
                   "execution_start TIMESTAMP_NTZ, execution_end TIMESTAMP_NTZ, status STRING, "
@@ -116,7 +116,7 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
         outside_rows, marked = mark_in_range(
             archive, date_col, start, end, grain,
             ignore_case_and_trailing_blanks=ignore_case_and_trailing_blanks)
-        result = _split(outside_rows, reliable_checkpoint(marked), clock)
+        result = _split(outside_rows, materialize(marked, "dedup-marked"), clock)
         result.removed.write.mode("overwrite").parquet(f"{folder}/deletion_log")
         result.survivors.write.mode("overwrite").parquet(f"{folder}/table")
         log = spark.read.parquet(f"{folder}/deletion_log")

@@ -224,7 +224,7 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
     from pyspark.sql.utils import AnalysisException
 
     from millrace.functions.formatting import format_report
-    from millrace.session import reliable_checkpoint
+    from millrace.session import materialize
 
     try:
         last = spark.read.parquet(history_path).agg(F.max("date").alias("d")).first()["d"]
@@ -233,7 +233,7 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
     dates = pending_dates(last, as_of, first_month)
     if not dates:
         return empty_report(spark)
-    new = reliable_checkpoint(concentration_report(positions, firms, dates))
+    new = materialize(concentration_report(positions, firms, dates))
     if new.isEmpty():
         return new
     new.write.mode("append").parquet(history_path)

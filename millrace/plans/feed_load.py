@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from millrace.functions.paths import (
     base_name, folder, parse_delivery_name, route_delivery, staged_name,
 )
-from millrace.session import reliable_checkpoint
+from millrace.session import materialize
 from millrace.sources.feed import (
     TYPED_COLUMNS, deliveries, fault_rows, missing_field_count, parse_records, record_key,
 )
@@ -74,8 +74,8 @@ def parse_and_check(lines: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS,
     and return them with the catalog carrying error counts and
     applicability.  Every output of a load reads this one parse."""
     fp = parse_feed(lines, prefix)
-    parsed = reliable_checkpoint(fp.parsed)
-    catalog = reliable_checkpoint(with_applicability(fp.catalog, parsed, max_errors))
+    parsed = materialize(fp.parsed, "feed-parsed")
+    catalog = materialize(with_applicability(fp.catalog, parsed, max_errors), "feed-catalog")
     return FeedParse(catalog, parsed)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import mapping as M
-from millrace.session import reliable_checkpoint
+from millrace.session import materialize
 
 
 class MappedLoad(NamedTuple):
@@ -30,7 +30,7 @@ def run_mapped_load(spark: SparkSession, source: DataFrame, mappings: DataFrame,
     gaps = M.mapping_gaps(spark, mappings, {table: required.get(table, [])}, {table: source})
     gaps.write.mode("overwrite").parquet(f"{out}/gaps")
     active = M.active_mappings(mappings, table, source.columns)
-    marked = reliable_checkpoint(source.select(
+    marked = materialize(source.select(
         *[M.mapped_column(m) for m in active],
         M.conversion_failures(active).alias("_failures"),
         F.to_json(F.struct(*[F.col(c) for c in source.columns])).alias("_source_row")))

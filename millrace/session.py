@@ -38,14 +38,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/millrace/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the checkpoint folder and cut its lineage.
-
-    Used where one expensive result feeds several writes, so that a lost
-    executor costs a re-read, not a recomputation of a wide shuffle.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it
+    back, cutting its lineage.
+
+    Used where one expensive result feeds several outputs, so a lost
+    executor costs a re-read rather than a recomputation of a wide shuffle.
+    Unlike ``DataFrame.checkpoint``, the plan runs once and the copy is
+    columnar, so later readers prune columns and push filters into it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def at_most(df: DataFrame, max_rows: int) -> bool:

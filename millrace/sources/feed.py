@@ -78,15 +78,19 @@ _TIMESTAMP_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 def split_fields(line: Column, sep: str = "|", quote: str = '"') -> Column:
     """Split on ``sep`` where it is outside ``quote`` (an even number of quotes
-    follows it), keeping empty trailing fields."""
+    follows it), keeping empty trailing fields.
+
+    Lines without a quote take a plain split; only quoted lines pay for the
+    look-ahead, which rescans the rest of the line at every separator.
+    """
     s, q = "\\" + sep, quote
-    return F.split(line, f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)", -1)
+    quoted = F.split(line, f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)", -1)
+    return F.when(F.instr(line, quote) == 0, F.split(line, s, -1)).otherwise(quoted)
 
 
 def unquote(field: Column, quote: str = '"') -> Column:
     """Remove quote characters; empty text becomes NULL."""
-    v = F.regexp_replace(field, quote, "")
-    return F.when(v != "", v)
+    return F.nullif(F.replace(field, F.lit(quote), F.lit("")), F.lit(""))
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -162,30 +166,43 @@ def _fault(name: Column | None, kind: str | None, raw: Column, reason: str) -> C
         F.lit(reason).alias("reason"))
 
 
+def field_positions(delivered: DataFrame,
+                    fields: Sequence[FieldSpec] = TRADE_REPORT_FIELDS) -> DataFrame:
+    """Per delivery of a known layout: the 1-based position of each output
+    column in its header (0 when absent) and the header name found there.
+    Computed once per file, not once per record."""
+    names = F.col("header_names")
+    cols = [F.col("file_path"), F.col("header_fields"), F.col("layout")]
+    for spec in fields:
+        pos = F.greatest(*[F.array_position(names, n) for n in spec.header_names],
+                         F.lit(0)).cast("int")
+        cols += [pos.alias(f"_p_{spec.column}"),
+                 F.when(pos > 0, F.get(names, pos - 1)).alias(f"_h_{spec.column}")]
+    return delivered.where(F.col("layout").isNotNull()).select(*cols)
+
+
 def parse_records(lines: DataFrame, delivered: DataFrame,
                   fields: Sequence[FieldSpec] = TRADE_REPORT_FIELDS) -> DataFrame:
     """Every record (line_no > 1) of a delivery with a known layout, typed,
     with its raw key text, field-count check and array of faults.
 
-    The delivery table (one row per file) joins the records on file_path;
-    adaptive execution broadcasts it when it is small and shuffles otherwise.
+    The per-delivery field positions (one row per file) join the records on
+    file_path; adaptive execution broadcasts them when they are small and
+    shuffles otherwise.
     """
-    meta = delivered.where(F.col("layout").isNotNull()) \
-        .select("file_path", "header_fields", "header_names", "layout")
+    meta = field_positions(delivered, fields)
     recs = (lines.where(F.col("line_no") > 1)
             .select("file_path", "line_no", "line")
             .join(meta, "file_path")
             .withColumn("_fields", split_fields(F.col("line"))))
     fits = F.size("_fields") == F.col("header_fields")
-    names = F.col("header_names")
-    # Stage 1: locate and unquote each field once, by header name.
+    # Stage 1: pick and unquote each field once, by its delivery's position.
     located = [F.col("file_path"), F.col("line_no"), F.col("line"), F.col("layout"),
-               F.col("header_names"), fits.alias("fits")]
+               fits.alias("fits")]
     for spec in fields:
-        pos = F.greatest(*[F.array_position(names, n) for n in spec.header_names],
-                         F.lit(0)).cast("int")
-        located.append(pos.alias(f"_p_{spec.column}"))
-        located.append(F.when(fits & (pos > 0), unquote(F.try_element_at("_fields", pos)))
+        pos = F.col(f"_p_{spec.column}")
+        located.append(F.col(f"_h_{spec.column}"))
+        located.append(F.when(fits & (pos > 0), unquote(F.get("_fields", pos - 1)))
                        .alias(f"_r_{spec.column}"))
     staged = fence(recs.select(*located))
     # Stage 2: type each raw value and collect the faults.
@@ -196,8 +213,8 @@ def parse_records(lines: DataFrame, delivered: DataFrame,
         value, bad = _typed(spec, raw)
         out.append(value.alias(spec.column))
         if spec.kind != "text":
-            name = F.try_element_at(F.col("header_names"), F.col(f"_p_{spec.column}"))
-            faults.append(F.when(bad, _fault(name, spec.kind, raw, f"invalid {spec.kind} value")))
+            faults.append(F.when(bad, _fault(F.col(f"_h_{spec.column}"), spec.kind, raw,
+                                             f"invalid {spec.kind} value")))
     count_fault = F.array(_fault(None, None, F.col("line"), "field count differs from header"))
     field_faults = F.array_compact(F.array(*faults))
     out.append(F.when(F.col("fits"), field_faults).otherwise(count_fault).alias("faults"))
