@@ -113,3 +113,24 @@ def month_end_weekdays(bounds: DataFrame, start: str = "start", end: str = "end"
 def date_bounds(df: DataFrame, c: str) -> DataFrame:
     """One-row frame with the smallest and largest non-NULL value of ``c``."""
     return df.agg(F.min(c).alias("start"), F.max(c).alias("end"))
+
+
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+ISO_TIMESTAMP_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+
+
+def parse_date(text: Column | str) -> Column:
+    """A yyyy-MM-dd date, NULL when the text is anything else or impossible."""
+    t = col_(text)
+    return F.when(t.rlike(ISO_DATE), t.try_cast("date"))
+
+
+def parse_timestamp(text: Column | str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' with an optional fraction, or
+    'yyyy-MM-ddTHH:mm:ssZ' read as that wall-clock time; NULL otherwise."""
+    t = col_(text)
+    return (F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp_ntz"))
+            .when(t.rlike(ISO_TIMESTAMP_ZULU),
+                  F.regexp_replace(F.regexp_replace(t, "T", " "), "Z", "")
+                  .try_cast("timestamp_ntz")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.operators import inventory as I
 from millrace.operators.files import safe_file_name
 from millrace.session import run_folder
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, write_csv_by_key
 
 # Tag keys spread into columns, the firewall block searched for, fixed
 # lookup terms, and the job filter's parameters.
@@ -86,8 +86,6 @@ def export_csv_by_key(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "export-by-role")
     jobs = _jobs(spark, root).select(*EXPORT_COLUMNS,
                                      safe_file_name(F.col("role")).alias("file_name"))
-    # One task per file, so each key folder holds exactly one CSV file.
-    (jobs.repartition("file_name").write.mode("overwrite").partitionBy("file_name")
-     .option("header", True).csv(out))
+    write_csv_by_key(jobs, out, "file_name")
     written = spark.read.option("header", True).csv(out)
     return written.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -22,6 +22,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import parse_date, parse_timestamp
+
 
 class FieldSpec(NamedTuple):
     column: str
@@ -71,9 +73,6 @@ RAW_VALUE_WIDTH = 1024
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-_TIMESTAMP_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
 def split_fields(line: Column, sep: str = "|", quote: str = '"') -> Column:
@@ -147,12 +146,9 @@ def _typed(spec: FieldSpec, raw: Column) -> tuple[Column, Column]:
     elif spec.kind == "decimal":
         value = F.when(raw.rlike(_DECIMAL), raw.try_cast(DECIMAL_TYPE))
     elif spec.kind == "date":
-        value = F.when(raw.rlike(_DATE), raw.try_cast("date"))
+        value = parse_date(raw)
     elif spec.kind == "timestamp":
-        value = (F.when(raw.rlike(_TIMESTAMP), raw.try_cast("timestamp_ntz"))
-                 .when(raw.rlike(_TIMESTAMP_ZULU),
-                       F.regexp_replace(F.regexp_replace(raw, "T", " "), "Z", "")
-                       .try_cast("timestamp_ntz")))
+        value = parse_timestamp(raw)
     else:
         raise ValueError(f"unknown field kind {spec.kind!r}")
     return value, raw.isNotNull() & value.isNull()

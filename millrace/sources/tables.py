@@ -12,3 +12,30 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def write_table(df: DataFrame, path: str, mode: str = "append",
+                partition_by: list[str] | None = None) -> None:
+    """Append to or replace a Parquet table.
+
+    With ``partition_by`` and mode 'overwrite' only the partitions present
+    in ``df`` are replaced (dynamic partition overwrite), which is how a
+    reloaded slice replaces its old rows without touching others.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def write_csv_by_key(df: DataFrame, path: str, key: str | None = None) -> None:
+    """CSV with a header; with ``key``, one file per key value, in a folder
+    named after the (already sanitised) key.  Each key goes to one task so
+    its folder holds a single file."""
+    writer = (df.repartition(key) if key else df.coalesce(1)).write.mode("overwrite") \
+        .option("header", True)
+    if key:
+        writer = writer.partitionBy(key)
+    writer.csv(path)

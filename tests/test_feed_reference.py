@@ -213,3 +213,18 @@ def test_count_reconcile(spark, case):
     want = {p: (len(ref.files[p]["records"]), sum(1 for k in ref.clean if k[0] == p), True)
             for p in ref.applicable()}
     assert got == want
+
+
+def test_error_limit_fails_the_whole_delivery(spark, case):
+    from millrace.plans import feed_load as L
+    root, ref = case
+    lines = spark.read.parquet(f"{root}/feed_lines.parquet")
+    catalog, parsed = L.parse_and_check(lines, max_errors=3)
+    failed = {r.file_path for r in catalog.where("failed_on_errors").collect()}
+    per_file = {}
+    for path, _, _ in ref.faults:
+        per_file[path] = per_file.get(path, 0) + 1
+    assert failed == {p for p, n in per_file.items() if n >= 3}
+    loaded = {r.file_path for r in L.final_target(parsed, catalog).select("file_path")
+              .distinct().collect()}
+    assert not loaded & failed

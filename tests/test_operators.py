@@ -174,3 +174,28 @@ def test_quarantine_covers_every_row(spark, sf001):
     out = quality.quarantine_rows(spark, sf001)
     assert out.count() == staged.count()
     assert out.where("outcome = 'loaded'").where("reasons is not null").count() == 0
+
+
+def test_slice_helpers_and_audit_stamp(spark):
+    from millrace.operators.maintenance import (
+        delete_by_ids, rows_for_ids, select_slice, stamp_audit,
+    )
+    df = spark.createDataFrame([(1, D(2024, 1, 1), "A"), (2, D(2024, 1, 2), "B"),
+                                (3, D(2024, 1, 3), "A")], "id BIGINT, d DATE, s STRING")
+    assert [r.id for r in select_slice(df, "d", D(2024, 1, 2), D(2024, 1, 3), s="A").collect()] == [3]
+    ids = spark.createDataFrame([(1,), (1,), (3,)], "id BIGINT")
+    assert sorted(r.id for r in rows_for_ids(df, ids).collect()) == [1, 3]
+    assert [r.id for r in delete_by_ids(df, ids).collect()] == [2]
+    a = stamp_audit(df, "run-1", dt.datetime(2025, 7, 1), ["id"]).collect()
+    b = stamp_audit(df, "run-1", dt.datetime(2025, 7, 1), ["id"]).collect()
+    assert [r.audit_row_id for r in a] == [r.audit_row_id for r in b]
+    assert len({r.audit_row_id for r in a}) == 3
+
+
+def test_parse_temporal(spark):
+    from millrace.functions.dates import parse_date, parse_timestamp
+    df = spark.createDataFrame([("2024-02-29", "2024-01-02 03:04:05.5"), ("2023-02-29", "2024-01-02T03:04:05Z"),
+                                ("20240101", "2024-01-02T03:04:05"), (None, "")], "d STRING, t STRING")
+    got = [(r[0], r[1]) for r in df.select(parse_date("d"), parse_timestamp("t")).collect()]
+    assert got == [(D(2024, 2, 29), dt.datetime(2024, 1, 2, 3, 4, 5, 500000)),
+                   (None, dt.datetime(2024, 1, 2, 3, 4, 5)), (None, None), (None, None)]
