@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import literal_calendar
-from millrace.operators.dedup import business_key, flag_duplicates, group_sizes, key_hash
+from millrace.operators.dedup import business_key, duplicate_positions, group_sizes, key_hash
 from millrace.plans.archive_dedup import DedupRun, run_dedup
 from millrace.session import run_folder
 from millrace.sources.tables import read_table
@@ -24,6 +24,9 @@ from millrace.sources.tables import read_table
 MONTH_RANGE = (dt.date(2023, 1, 1), dt.date(2025, 6, 30))
 DAY_RANGE = (dt.date(2024, 2, 10), dt.date(2024, 3, 20))
 RUN_CLOCK = dt.datetime(2025, 7, 1, 0, 0, 0)
+# Load ids per ranking range when numbering key groups: bounds the rows of
+# one hot key that a single task ranks.
+ID_BUCKET_WIDTH = 1 << 16
 
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +81,8 @@ def archive_dedup_daily_range(spark: SparkSession, root: str) -> DataFrame:
 def archive_duplicate_flags(spark: SparkSession, root: str) -> DataFrame:
     """Every archive row's position within its key group, latest load first."""
     archive = _archive(spark, root)
-    flagged = flag_duplicates(archive, business_key(archive, ("id",)), "id")
-    return flagged.select("id", "dup_rank", "group_size", "is_duplicate")
+    return duplicate_positions(archive, business_key(archive, ("id",)), "id",
+                               bucket_width=ID_BUCKET_WIDTH)
 
 
 def archive_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -67,16 +67,52 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: str = "id",
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: str = "id",
-                    ignore_case_and_trailing_blanks: bool = False) -> DataFrame:
+                    ignore_case_and_trailing_blanks: bool = False,
+                    bucket_width: int | None = None) -> DataFrame:
     """Add ``dup_rank`` (1 = greatest ``order`` in the group), ``group_size``
-    and ``is_duplicate``."""
+    and ``is_duplicate``.
+
+    Without ``bucket_width`` each key group is ranked by one window.  With
+    it, a group is cut into ranges of ``order`` values: rows are ranked
+    inside (key, range) windows, and a partial aggregate counts each range,
+    so ``dup_rank`` = rows in higher ranges + rank inside the range.  A key
+    holding a third of all rows is then spread over many tasks instead of
+    one (see :func:`duplicate_positions`).
+    """
+    kcols = key_columns(df, keys, ignore_case_and_trailing_blanks)
+    if bucket_width is None:
+        w = Window.partitionBy(*kcols).orderBy(F.col(order).desc())
+        size = Window.partitionBy(*kcols)
+        return (df.withColumn("dup_rank", F.row_number().over(w))
+                  .withColumn("group_size", F.count(F.lit(1)).over(size).cast("int"))
+                  .withColumn("is_duplicate", F.col("dup_rank") > 1))
+    positions = duplicate_positions(df, keys, order, ignore_case_and_trailing_blanks,
+                                    bucket_width)
+    return df.join(positions, order)
+
+
+def duplicate_positions(df: DataFrame, keys: Sequence[str], order: str = "id",
+                        ignore_case_and_trailing_blanks: bool = False,
+                        bucket_width: int = 1 << 16) -> DataFrame:
+    """(``order``, dup_rank, group_size, is_duplicate) for every row, ranked
+    by (key, range of ``order``) windows over narrow rows: only the order
+    value, the encoded key and its range are shuffled."""
     kcols = key_columns(df, keys, ignore_case_and_trailing_blanks)
-    part = [c for c in kcols]
-    w = Window.partitionBy(*part).orderBy(F.col(order).desc())
-    size = Window.partitionBy(*part)
-    return (df.withColumn("dup_rank", F.row_number().over(w))
-              .withColumn("group_size", F.count(F.lit(1)).over(size).cast("int"))
-              .withColumn("is_duplicate", F.col("dup_rank") > 1))
+    # A struct key: struct equality and hashing treat NULL fields as equal.
+    base = df.select(F.col(order), F.struct(*kcols).alias("_key"),
+                     F.floor(F.col(order) / F.lit(bucket_width)).alias("_bucket"))
+    inside = Window.partitionBy("_key", "_bucket").orderBy(F.col(order).desc())
+    ranked = base.withColumn("_r", F.row_number().over(inside))
+    counts = base.groupBy("_key", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    higher = (Window.partitionBy("_key").orderBy(F.col("_bucket").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("_key", "_bucket",
+                           F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"),
+                           F.sum("_n").over(Window.partitionBy("_key")).alias("_size"))
+    rank = (F.col("_above") + F.col("_r")).cast("int")
+    return (ranked.join(counts, ["_key", "_bucket"])
+            .select(order, rank.alias("dup_rank"), F.col("_size").cast("int").alias("group_size"),
+                    (rank > 1).alias("is_duplicate")))
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str], order: str = "id") -> DataFrame:

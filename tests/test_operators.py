@@ -199,3 +199,12 @@ def test_parse_temporal(spark):
     got = [(r[0], r[1]) for r in df.select(parse_date("d"), parse_timestamp("t")).collect()]
     assert got == [(D(2024, 2, 29), dt.datetime(2024, 1, 2, 3, 4, 5, 500000)),
                    (None, dt.datetime(2024, 1, 2, 3, 4, 5)), (None, None), (None, None)]
+
+
+def test_bucketed_flags_equal_single_window(spark):
+    rows = [(i, "hot" if i % 3 else None, i % 2) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "id BIGINT, k STRING, j INT")
+    plain = {r.id: (r.dup_rank, r.group_size) for r in flag_duplicates(df, ["k", "j"]).collect()}
+    bucketed = {r.id: (r.dup_rank, r.group_size)
+                for r in flag_duplicates(df, ["k", "j"], bucket_width=7).collect()}
+    assert plain == bucketed
