@@ -149,3 +149,11 @@ def plan_copy_names(spark: SparkSession, root: str) -> DataFrame:
     from millrace.operators.files import plan_flat_names
     paths = _lines(spark, root).select(F.col("file_path").alias("path")).distinct()
     return plan_flat_names(paths, "path")
+
+
+def feed_submitter_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, corrections, records and rejects per submitter, asset
+    class and month, to watch which submitters send faulty or corrected
+    files."""
+    catalog, _ = _parsed(spark, root)
+    return L.submitter_quality(catalog)

@@ -169,3 +169,16 @@ def unmatched_position_firms(spark: SparkSession, root: str) -> DataFrame:
     return (grouped.join(snap_dates, "report_date", "left")
             .select("report_date", "venue", "firm_id", "n_rows", "tm",
                     F.coalesce("date_has_snapshot", F.lit(False)).alias("date_has_snapshot")))
+
+
+def concentration_share_change(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end top-five shares next to their change since the previous
+    reported month-end (NULL for the first).  The window runs over the
+    report itself: one row per month."""
+    from pyspark.sql import Window
+
+    shares = concentration_report(spark, root).select("date", "fo_top5", "swaps_top5",
+                                                      "total_top5")
+    w = Window.orderBy("date")
+    return shares.select("*", *[(F.col(c) - F.lag(c).over(w)).alias(f"{c}_change")
+                                for c in ("fo_top5", "swaps_top5", "total_top5")])

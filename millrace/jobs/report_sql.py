@@ -251,3 +251,11 @@ SELECT report_date, venue, firm_id, count(*) AS n_rows, CAST(sum(tm) AS DECIMAL(
        report_date IN (SELECT snapshot_date FROM firm_snapshots) AS date_has_snapshot
 FROM u GROUP BY report_date, venue, firm_id
 """
+
+CONCENTRATION_SHARE_CHANGE = f"""
+SELECT date, fo_top5, swaps_top5, total_top5,
+       fo_top5 - lag(fo_top5) OVER (ORDER BY date) AS fo_top5_change,
+       swaps_top5 - lag(swaps_top5) OVER (ORDER BY date) AS swaps_top5_change,
+       total_top5 - lag(total_top5) OVER (ORDER BY date) AS total_top5_change
+FROM ({CONCENTRATION_REPORT})
+"""

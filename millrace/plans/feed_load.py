@@ -310,3 +310,26 @@ def run_feed_load(spark, lines: DataFrame, out: str, existing_target: DataFrame
                        read.parquet(f"{out}/rejects"), read.parquet(f"{out}/product_dimension"),
                        read.parquet(f"{out}/file_audit"), read.parquet(f"{out}/counts"),
                        read.parquet(f"{out}/outcomes"))
+
+
+def submitter_quality(catalog: DataFrame) -> DataFrame:
+    """Feed quality per submitter, asset class and month of the file date:
+    deliveries, corrections (another delivery of the slice landed earlier),
+    records delivered, records with faults, fault rows and the share of
+    records rejected.  Deliveries whose name does not match are left out.
+    One aggregate over the delivery table (one row per file)."""
+    m = catalog.where("matched")
+    w = Window.partitionBy(*SLICE)
+    corrected = F.min("landed_at").over(w) < F.col("landed_at")
+    per_delivery = m.select("submitter_id", "asset_class",
+                            F.trunc("file_date", "month").alias("month"),
+                            corrected.alias("_corrected"), "n_records", "faulty_records",
+                            "error_count")
+    return (per_delivery.groupBy("submitter_id", "asset_class", "month")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count(F.when(F.col("_corrected"), F.lit(1))).alias("corrections"),
+                 F.sum("n_records").alias("records"),
+                 F.sum("faulty_records").alias("rejected_records"),
+                 F.sum("error_count").alias("fault_rows"))
+            .withColumn("reject_share",
+                        F.try_divide(F.col("rejected_records").cast("double"), F.col("records"))))

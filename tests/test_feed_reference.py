@@ -228,3 +228,20 @@ def test_error_limit_fails_the_whole_delivery(spark, case):
     loaded = {r.file_path for r in L.final_target(parsed, catalog).select("file_path")
               .distinct().collect()}
     assert not loaded & failed
+
+
+def test_submitter_quality(spark, case):
+    root, ref = case
+    got = {(r.submitter_id, r.asset_class, r.month): (r.deliveries, r.records, r.rejected_records)
+           for r in feed.feed_submitter_quality(spark, root).collect()}
+    want = {}
+    faulty = {(p, n + 1) for p, n, _ in ref.faults}
+    for path, f in ref.files.items():
+        if not f["slice"]:
+            continue
+        ac, fdate, sub = f["slice"]
+        month = fdate.replace(day=1) if fdate else None
+        d, n, bad = want.get((sub, ac, month), (0, 0, 0))
+        rejected = len({k for k in faulty if k[0] == path}) if f["layout"] else 0
+        want[(sub, ac, month)] = (d + 1, n + len(f["records"]), bad + rejected)
+    assert got == want
