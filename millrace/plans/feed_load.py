@@ -70,12 +70,13 @@ def parse_feed(lines: DataFrame, prefix: str = "TRDRPT") -> FeedParse:
 
 def parse_and_check(lines: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS,
                     prefix: str = "TRDRPT") -> FeedParse:
-    """Parse once, checkpoint the records to the shared checkpoint folder,
-    and return them with the catalog carrying error counts and
-    applicability.  Every output of a load reads this one parse."""
+    """Parse once, write the records to the shared checkpoint folder, and
+    return them with the catalog carrying error counts and applicability.
+    Every output of a load reads this one parse.  The catalog has one row
+    per delivery, so it is cached rather than written."""
     fp = parse_feed(lines, prefix)
     parsed = materialize(fp.parsed, "feed-parsed")
-    catalog = materialize(with_applicability(fp.catalog, parsed, max_errors), "feed-catalog")
+    catalog = with_applicability(fp.catalog, parsed, max_errors).cache()
     return FeedParse(catalog, parsed)
 
 
