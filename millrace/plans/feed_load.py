@@ -268,49 +268,73 @@ class FeedLoadRun(NamedTuple):
     outcomes: DataFrame
 
 
-def run_feed_load(spark, lines: DataFrame, out: str, existing_target: DataFrame | None = None,
-                  existing_dimension: DataFrame | None = None,
+def _read_if_exists(spark, path: str) -> DataFrame | None:
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_target(spark, state: str) -> DataFrame:
+    """The loaded target as of the last finished load batch: for every slice,
+    the records written for its latest delivery (landing time, then path,
+    then batch)."""
+    pointers = spark.read.parquet(f"{state}/pointers")
+    latest = (pointers.groupBy(*SLICE)
+              .agg(F.max_by(F.struct("file_path", "batch"),
+                            F.struct("landed_at", "file_path", "batch")).alias("_p"))
+              .select("_p.file_path", "_p.batch"))
+    records = spark.read.parquet(f"{state}/records")
+    return records.join(latest, ["file_path", "batch"], "left_semi").drop("batch")
+
+
+def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | None = None,
                   max_errors: int = DEFAULT_MAX_ERRORS, prefix: str = "TRDRPT") -> FeedLoadRun:
-    """Load a batch of deliveries and write every output below ``out``.
-
-    The parse is checkpointed once to the shared checkpoint folder and all
-    outputs derive from it.  Order of writes: file audit, load errors,
-    rejects, target (one folder per asset class), product dimension, counts,
-    outcomes.  ``existing_target`` / ``existing_dimension`` are the tables
-    before this batch; the new versions are written to ``out``, never over
-    the inputs, so a failed run leaves the old versions intact.
+    """Load a batch of deliveries into the loader's ``state`` folder.
+
+    Every output is appended under ``batch=<batch_id>`` (overwriting only
+    that batch's folders, so a retried batch converges): file audit, load
+    errors, rejects, the loaded records of each slice's last delivery in the
+    batch, one pointer per touched slice, new product-dimension rows, counts
+    and outcomes.  The target is never rewritten: :func:`current_target`
+    reads, per slice, the records of its latest pointer, so a later or
+    corrected delivery replaces its slice, an empty delivery empties it, and
+    loading the same deliveries again gives the same target.
     """
+    import uuid
+
+    batch = str(batch_id) if batch_id is not None else uuid.uuid4().hex
+    part = f"batch={batch}"
     catalog, parsed = parse_and_check(lines, max_errors, prefix)
 
-    file_audit(catalog).write.mode("overwrite").parquet(f"{out}/file_audit")
-    load_errors(parsed).write.mode("overwrite").parquet(f"{out}/load_errors")
-    rejected_rows(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
-
-    batch = final_target(parsed, catalog)
-    if existing_target is not None:
-        # A target row's slice is read from its own delivery's name.
-        name = parse_delivery_name("file_path", prefix)
-        old = existing_target.select("*", *[name[k].alias("_" + k) for k in SLICE])
-        touched = catalog.where("applicable").select(*[F.col(k).alias("_t_" + k)
-                                                       for k in SLICE]).distinct()
-        cond = [old["_" + k].eqNullSafe(touched["_t_" + k]) for k in SLICE]
-        kept = old.join(touched, cond, "left_anti").drop(*["_" + k for k in SLICE])
-        batch = kept.unionByName(batch)
-    batch.write.mode("overwrite").partitionBy("asset_class").parquet(f"{out}/target")
-
-    dim = product_dimension(parsed, catalog)
-    if existing_dimension is not None:
-        dim = existing_dimension.unionByName(
-            dim.join(existing_dimension.select("upi").where(F.col("upi").isNotNull()).distinct(),
-                     "upi", "left_anti"))
-    dim.write.mode("overwrite").parquet(f"{out}/product_dimension")
-    count_reconcile(catalog).write.mode("overwrite").parquet(f"{out}/counts")
-    load_outcomes(catalog, parsed).write.mode("overwrite").parquet(f"{out}/outcomes")
+    file_audit(catalog).write.mode("overwrite").parquet(f"{state}/file_audit/{part}")
+    load_errors(parsed).write.mode("overwrite").parquet(f"{state}/load_errors/{part}")
+    rejected_rows(parsed).write.mode("overwrite").parquet(f"{state}/rejects/{part}")
+
+    last = last_delivery_per_slice(catalog)
+    (loaded_records(parsed).join(last.select("file_path", "asset_class"), "file_path")
+     .select(*TYPED_COLUMNS, "asset_class", record_key().alias("record_key"))
+     .write.mode("overwrite").parquet(f"{state}/records/{part}"))
+    (last.select(*SLICE, "file_path", "landed_at")
+     .write.mode("overwrite").parquet(f"{state}/pointers/{part}"))
+
+    added = product_dimension(parsed, catalog)
+    known = _read_if_exists(spark, f"{state}/product_dimension")
+    if known is not None:
+        known_upis = known.where(F.col("batch") != batch).select("upi") \
+            .where(F.col("upi").isNotNull()).distinct()
+        added = added.join(known_upis, "upi", "left_anti")
+    added.write.mode("overwrite").parquet(f"{state}/product_dimension/{part}")
+    count_reconcile(catalog).write.mode("overwrite").parquet(f"{state}/counts/{part}")
+    load_outcomes(catalog, parsed).write.mode("overwrite").parquet(f"{state}/outcomes/{part}")
+    catalog.unpersist()
     read = spark.read
-    return FeedLoadRun(read.parquet(f"{out}/target"), read.parquet(f"{out}/load_errors"),
-                       read.parquet(f"{out}/rejects"), read.parquet(f"{out}/product_dimension"),
-                       read.parquet(f"{out}/file_audit"), read.parquet(f"{out}/counts"),
-                       read.parquet(f"{out}/outcomes"))
+    return FeedLoadRun(current_target(spark, state),
+                       *[read.parquet(f"{state}/{name}").drop("batch")
+                         for name in ("load_errors", "rejects", "product_dimension",
+                                      "file_audit", "counts", "outcomes")])
 
 
 def submitter_quality(catalog: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from millrace.jobs import feed
@@ -245,3 +246,21 @@ def test_submitter_quality(spark, case):
         rejected = len({k for k in faulty if k[0] == path}) if f["layout"] else 0
         want[(sub, ac, month)] = (d + 1, n + len(f["records"]), bad + rejected)
     assert got == want
+
+
+def test_incremental_batches_and_reload_match_one_load(spark, case, tmp_path):
+    from millrace.plans import feed_load as L
+    root, ref = case
+    lines = spark.read.parquet(f"{root}/feed_lines.parquet")
+    order = sorted(ref.files, key=lambda p: (ref.files[p]["landed_at"], p))
+    first, rest = order[: len(order) // 2], order[len(order) // 2:]
+    state = str(tmp_path / "state")
+    L.run_feed_load(spark, lines.where(F.col("file_path").isin(first)), state, batch_id=1)
+    L.run_feed_load(spark, lines.where(F.col("file_path").isin(rest)), state, batch_id=2)
+    got = {(r[0], r[1]) for r in L.current_target(spark, state)
+           .select("file_path", "line_no").collect()}
+    assert got == ref.final_target()
+    L.run_feed_load(spark, lines, state, batch_id=3)
+    again = {(r[0], r[1]) for r in L.current_target(spark, state)
+             .select("file_path", "line_no").collect()}
+    assert again == ref.final_target()
