@@ -125,14 +125,15 @@ def deliveries(lines: DataFrame, layouts: dict[int, int] = TRADE_REPORT_LAYOUTS)
                     "n_records")
 
 
-def missing_field_count(layout: Column, fields: Sequence[FieldSpec] = TRADE_REPORT_FIELDS,
-                        layout_headers: dict[int, Sequence[str]] | None = None) -> Column:
-    """Fields of the newest layout that a layout lacks."""
-    counts = {1: 9, 2: 3, 3: 0} if layout_headers is None else {
-        n: len(fields) - len(h) for n, h in layout_headers.items()}
+def missing_field_count(layout: Column,
+                        layouts: dict[int, int] = TRADE_REPORT_LAYOUTS) -> Column:
+    """Fields of the newest (widest) layout that a layout lacks; NULL for
+    an unknown layout."""
+    newest = max(layouts)
     expr = None
-    for n, c in counts.items():
-        expr = F.when(layout == n, F.lit(c)) if expr is None else expr.when(layout == n, F.lit(c))
+    for width, n in layouts.items():
+        expr = (F.when(layout == n, F.lit(newest - width)) if expr is None
+                else expr.when(layout == n, F.lit(newest - width)))
     return expr.cast("int")
 
 
