@@ -179,7 +179,8 @@ def field_positions(delivered: DataFrame,
 
 
 def parse_records(lines: DataFrame, delivered: DataFrame,
-                  fields: Sequence[FieldSpec] = TRADE_REPORT_FIELDS) -> DataFrame:
+                  fields: Sequence[FieldSpec] = TRADE_REPORT_FIELDS,
+                  keep_raw: dict[str, str] | None = None) -> DataFrame:
     """Every record (line_no > 1) of a delivery with a known layout, typed,
     with its raw key text, field-count check and array of faults.
 
@@ -215,7 +216,10 @@ def parse_records(lines: DataFrame, delivered: DataFrame,
     count_fault = F.array(_fault(None, None, F.col("line"), "field count differs from header"))
     field_faults = F.array_compact(F.array(*faults))
     out.append(F.when(F.col("fits"), field_faults).otherwise(count_fault).alias("faults"))
-    out.append(F.col("_r_exec_ts").alias("exec_raw"))
+    # Delivered text kept beside a typed value (the hash key uses it as sent).
+    keep_raw = {"exec_ts": "exec_raw"} if keep_raw is None else keep_raw
+    present = {spec.column for spec in fields}
+    out += [F.col(f"_r_{col}").alias(name) for col, name in keep_raw.items() if col in present]
     return staged.select(*out)
 
 

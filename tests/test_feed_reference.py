@@ -264,3 +264,26 @@ def test_incremental_batches_and_reload_match_one_load(spark, case, tmp_path):
     again = {(r[0], r[1]) for r in L.current_target(spark, state)
              .select("file_path", "line_no").collect()}
     assert again == ref.final_target()
+
+
+def test_wide_layout_parses(spark):
+    """A 278-field layout (made up for the test) parses by header name, so
+    plan size grows with the layout but the job still runs and types fields."""
+    from millrace.sources.feed import FieldSpec, deliveries, parse_records
+
+    n = 278
+    specs = [FieldSpec(f"c{i}", (f"h{i}",), "int" if i % 10 == 0 else "text", 8)
+             for i in range(n)]
+    header = "|".join(f"h{i}" for i in range(n))
+    good = "|".join(str(i) if i % 10 == 0 else f"v{i}" for i in range(n))
+    bad = "|".join("x" if i == 10 else (str(i) if i % 10 == 0 else f"v{i}") for i in range(n))
+    rows = [("land/WIDE_A.txt", dt.datetime(2025, 1, 1), 1, header),
+            ("land/WIDE_A.txt", dt.datetime(2025, 1, 1), 2, good),
+            ("land/WIDE_A.txt", dt.datetime(2025, 1, 1), 3, bad)]
+    lines = spark.createDataFrame(rows, "file_path STRING, landed_at TIMESTAMP_NTZ, "
+                                        "line_no BIGINT, line STRING")
+    parsed = parse_records(lines, deliveries(lines, {n: 1}), specs).collect()
+    by_line = {r.line_no: r for r in parsed}
+    assert by_line[2].c0 == 0 and by_line[2].c270 == 270 and by_line[2].c277 == "v277"
+    assert by_line[2].faults == []
+    assert [f.column_name for f in by_line[3].faults] == ["h10"]
