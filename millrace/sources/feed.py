@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import parse_date, parse_timestamp
+from millrace.functions.dates import ISO_DATE, ISO_TIMESTAMP, ISO_TIMESTAMP_ZULU
 
 
 class FieldSpec(NamedTuple):
@@ -137,30 +137,40 @@ def missing_field_count(layout: Column,
     return expr.cast("int")
 
 
-def _typed(spec: FieldSpec, raw: Column) -> tuple[Column, Column]:
-    """(typed value, fault flag) for one field's raw text."""
+def _sql_str(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _typed_sql(spec: FieldSpec, raw: str) -> str:
+    """SQL for one field's typed value from its raw text column ``raw``."""
     if spec.kind == "text":
-        value = F.substring(raw, 1, spec.width) if spec.width else raw
-        return value, F.lit(False)
+        return f"substring({raw}, 1, {spec.width})" if spec.width else raw
     if spec.kind in ("bigint", "int"):
-        value = F.when(raw.rlike(_INTEGER), raw.try_cast(spec.kind))
-    elif spec.kind == "decimal":
-        value = F.when(raw.rlike(_DECIMAL), raw.try_cast(DECIMAL_TYPE))
-    elif spec.kind == "date":
-        value = parse_date(raw)
-    elif spec.kind == "timestamp":
-        value = parse_timestamp(raw)
-    else:
-        raise ValueError(f"unknown field kind {spec.kind!r}")
-    return value, raw.isNotNull() & value.isNull()
-
-
-def _fault(name: Column | None, kind: str | None, raw: Column, reason: str) -> Column:
-    return F.struct(
-        (name if name is not None else F.lit(None).cast("string")).alias("column_name"),
-        F.lit(kind).cast("string").alias("column_type"),
-        F.substring(raw, 1, RAW_VALUE_WIDTH).alias("raw_value"),
-        F.lit(reason).alias("reason"))
+        return f"CASE WHEN {raw} RLIKE {_sql_str(_INTEGER)} THEN try_cast({raw} AS {spec.kind}) END"
+    if spec.kind == "decimal":
+        return (f"CASE WHEN {raw} RLIKE {_sql_str(_DECIMAL)} "
+                f"THEN try_cast({raw} AS {DECIMAL_TYPE}) END")
+    if spec.kind == "date":
+        return f"CASE WHEN {raw} RLIKE {_sql_str(ISO_DATE)} THEN try_cast({raw} AS DATE) END"
+    if spec.kind == "timestamp":
+        return (f"CASE WHEN {raw} RLIKE {_sql_str(ISO_TIMESTAMP)} "
+                f"THEN try_cast({raw} AS TIMESTAMP_NTZ) "
+                f"WHEN {raw} RLIKE {_sql_str(ISO_TIMESTAMP_ZULU)} "
+                f"THEN try_cast(regexp_replace(regexp_replace({raw}, 'T', ' '), 'Z', '') "
+                f"AS TIMESTAMP_NTZ) END")
+    raise ValueError(f"unknown field kind {spec.kind!r}")
+
+
+def _fault_sql(name: str, kind: str | None, raw: str, reason: str) -> str:
+    kind_sql = _sql_str(kind) if kind else "CAST(NULL AS STRING)"
+    return (f"named_struct('column_name', {name}, 'column_type', {kind_sql}, "
+            f"'raw_value', substring({raw}, 1, {RAW_VALUE_WIDTH}), 'reason', {_sql_str(reason)})")
+
+
+def _position_sql(spec: FieldSpec) -> str:
+    found = ", ".join(f"array_position(header_names, {_sql_str(n)})" for n in spec.header_names)
+    return f"CAST(greatest({found}, 0) AS INT)"
 
 
 def field_positions(delivered: DataFrame,
@@ -168,14 +178,13 @@ def field_positions(delivered: DataFrame,
     """Per delivery of a known layout: the 1-based position of each output
     column in its header (0 when absent) and the header name found there.
     Computed once per file, not once per record."""
-    names = F.col("header_names")
-    cols = [F.col("file_path"), F.col("header_fields"), F.col("layout")]
+    cols = ["file_path", "header_fields", "layout"]
     for spec in fields:
-        pos = F.greatest(*[F.array_position(names, n) for n in spec.header_names],
-                         F.lit(0)).cast("int")
-        cols += [pos.alias(f"_p_{spec.column}"),
-                 F.when(pos > 0, F.get(names, pos - 1)).alias(f"_h_{spec.column}")]
-    return delivered.where(F.col("layout").isNotNull()).select(*cols)
+        pos = _position_sql(spec)
+        cols += [f"{pos} AS `_p_{spec.column}`",
+                 f"CASE WHEN {pos} > 0 THEN get(header_names, {pos} - 1) END "
+                 f"AS `_h_{spec.column}`"]
+    return delivered.where(F.col("layout").isNotNull()).selectExpr(*cols)
 
 
 def parse_records(lines: DataFrame, delivered: DataFrame,
@@ -186,41 +195,45 @@ def parse_records(lines: DataFrame, delivered: DataFrame,
 
     The per-delivery field positions (one row per file) join the records on
     file_path; adaptive execution broadcasts them when they are small and
-    shuffles otherwise.
+    shuffles otherwise.  The per-field expressions are written as SQL text,
+    so a wide layout costs one call to plan rather than thousands.
     """
     meta = field_positions(delivered, fields)
     recs = (lines.where(F.col("line_no") > 1)
             .select("file_path", "line_no", "line")
             .join(meta, "file_path")
             .withColumn("_fields", split_fields(F.col("line"))))
-    fits = F.size("_fields") == F.col("header_fields")
+    fits = "size(_fields) = header_fields"
     # Stage 1: pick and unquote each field once, by its delivery's position.
-    located = [F.col("file_path"), F.col("line_no"), F.col("line"), F.col("layout"),
-               fits.alias("fits")]
+    located = ["file_path", "line_no", "line", "layout", f"{fits} AS fits"]
     for spec in fields:
-        pos = F.col(f"_p_{spec.column}")
-        located.append(F.col(f"_h_{spec.column}"))
-        located.append(F.when(fits & (pos > 0), unquote(F.get("_fields", pos - 1)))
-                       .alias(f"_r_{spec.column}"))
-    staged = fence(recs.select(*located))
+        p = f"`_p_{spec.column}`"
+        located += [f"`_h_{spec.column}`",
+                    f"CASE WHEN {fits} AND {p} > 0 THEN "
+                    f"nullif(replace(get(_fields, {p} - 1), '\"', ''), '') END "
+                    f"AS `_r_{spec.column}`"]
+    staged = fence(recs.selectExpr(*located))
     # Stage 2: type each raw value and collect the faults.
-    out = [F.col("file_path"), F.col("line_no"), F.col("line"), F.col("layout"), F.col("fits")]
+    out = ["file_path", "line_no", "line", "layout", "fits"]
     faults = []
     for spec in fields:
-        raw = F.col(f"_r_{spec.column}")
-        value, bad = _typed(spec, raw)
-        out.append(value.alias(spec.column))
+        raw = f"`_r_{spec.column}`"
+        value = _typed_sql(spec, raw)
+        out.append(f"{value} AS `{spec.column}`")
         if spec.kind != "text":
-            faults.append(F.when(bad, _fault(F.col(f"_h_{spec.column}"), spec.kind, raw,
-                                             f"invalid {spec.kind} value")))
-    count_fault = F.array(_fault(None, None, F.col("line"), "field count differs from header"))
-    field_faults = F.array_compact(F.array(*faults))
-    out.append(F.when(F.col("fits"), field_faults).otherwise(count_fault).alias("faults"))
+            faults.append(f"CASE WHEN {raw} IS NOT NULL AND ({value}) IS NULL THEN "
+                          + _fault_sql(f"`_h_{spec.column}`", spec.kind, raw,
+                                       f"invalid {spec.kind} value") + " END")
+    count_fault = ("array(" + _fault_sql("CAST(NULL AS STRING)", None, "line",
+                                         "field count differs from header") + ")")
+    field_faults = (f"array_compact(array({', '.join(faults)}))" if faults
+                    else f"filter({count_fault}, x -> false)")
+    out.append(f"CASE WHEN fits THEN {field_faults} ELSE {count_fault} END AS faults")
     # Delivered text kept beside a typed value (the hash key uses it as sent).
     keep_raw = {"exec_ts": "exec_raw"} if keep_raw is None else keep_raw
     present = {spec.column for spec in fields}
-    out += [F.col(f"_r_{col}").alias(name) for col, name in keep_raw.items() if col in present]
-    return staged.select(*out)
+    out += [f"`_r_{col}` AS `{name}`" for col, name in keep_raw.items() if col in present]
+    return staged.selectExpr(*out)
 
 
 def record_key(parsed: DataFrame | None = None, parts: Sequence[str] = RECORD_KEY_FIELDS,
