@@ -290,6 +290,25 @@ def current_target(spark, state: str) -> DataFrame:
     return records.join(latest, ["file_path", "batch"], "left_semi").drop("batch")
 
 
+def compact_state(spark, state: str, new_state: str) -> None:
+    """Start a new state folder holding only what the target needs: the
+    current records as one batch and, per slice, its current pointer.
+    Logs (errors, rejects, audit, counts, outcomes) and the product
+    dimension are carried over unchanged."""
+    pointers = spark.read.parquet(f"{state}/pointers")
+    latest = (pointers.groupBy(*SLICE)
+              .agg(F.max_by(F.struct("file_path", "landed_at", "batch"),
+                            F.struct("landed_at", "file_path", "batch")).alias("_p"))
+              .select(*SLICE, "_p.file_path", "_p.landed_at"))
+    latest.write.mode("overwrite").parquet(f"{new_state}/pointers/batch=0")
+    current_target(spark, state).write.mode("overwrite").parquet(f"{new_state}/records/batch=0")
+    for name in ("load_errors", "rejects", "product_dimension", "file_audit", "counts",
+                 "outcomes"):
+        logged = _read_if_exists(spark, f"{state}/{name}")
+        if logged is not None:
+            logged.write.mode("overwrite").partitionBy("batch").parquet(f"{new_state}/{name}")
+
+
 def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | None = None,
                   max_errors: int = DEFAULT_MAX_ERRORS, prefix: str = "TRDRPT") -> FeedLoadRun:
     """Load a batch of deliveries into the loader's ``state`` folder.

@@ -264,6 +264,11 @@ def test_incremental_batches_and_reload_match_one_load(spark, case, tmp_path):
     again = {(r[0], r[1]) for r in L.current_target(spark, state)
              .select("file_path", "line_no").collect()}
     assert again == ref.final_target()
+    compacted = str(tmp_path / "compacted")
+    L.compact_state(spark, state, compacted)
+    kept = {(r[0], r[1]) for r in L.current_target(spark, compacted)
+            .select("file_path", "line_no").collect()}
+    assert kept == ref.final_target()
 
 
 def test_wide_layout_parses(spark):
