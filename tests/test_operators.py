@@ -208,3 +208,19 @@ def test_bucketed_flags_equal_single_window(spark):
     bucketed = {r.id: (r.dup_rank, r.group_size)
                 for r in flag_duplicates(df, ["k", "j"], bucket_width=7).collect()}
     assert plain == bucketed
+
+
+def test_failed_dedup_run_logs_each_period(spark, tmp_path):
+    import pytest
+    from millrace.plans.archive_dedup import run_dedup
+    # A made-up archive whose text column fails when computed, to force a run failure.
+    df = spark.createDataFrame([(1, D(2024, 1, 5), "a"), (2, D(2024, 2, 5), "a")],
+                               "id BIGINT, report_date DATE, a STRING")
+    broken = df.withColumn("a", F.when(F.col("id") > 0, F.raise_error(F.lit("disk went away"))))
+    out = str(tmp_path / "dedup")
+    with pytest.raises(Exception):
+        run_dedup(spark, broken, out, "report_date", D(2024, 1, 1), D(2024, 2, 29), "month",
+                  dt.datetime(2025, 7, 1))
+    log = spark.read.parquet(f"{out}/run_log").collect()
+    assert sorted(r.period_start for r in log) == [D(2024, 1, 1), D(2024, 2, 1)]
+    assert all(r.status == "Failed" and "disk went away" in r.error_message for r in log)
