@@ -302,8 +302,8 @@ def compact_state(spark, state: str, new_state: str) -> None:
               .select(*SLICE, "_p.file_path", "_p.landed_at"))
     latest.write.mode("overwrite").parquet(f"{new_state}/pointers/batch=0")
     current_target(spark, state).write.mode("overwrite").parquet(f"{new_state}/records/batch=0")
-    for name in ("load_errors", "rejects", "product_dimension", "file_audit", "counts",
-                 "outcomes"):
+    for name in ("routes", "load_errors", "rejects", "product_dimension", "file_audit",
+                 "counts", "outcomes"):
         logged = _read_if_exists(spark, f"{state}/{name}")
         if logged is not None:
             logged.write.mode("overwrite").partitionBy("batch").parquet(f"{new_state}/{name}")
@@ -314,10 +314,10 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
     """Load a batch of deliveries into the loader's ``state`` folder.
 
     Every output is appended under ``batch=<batch_id>`` (overwriting only
-    that batch's folders, so a retried batch converges): file audit, load
-    errors, rejects, the loaded records of each slice's last delivery in the
-    batch, one pointer per touched slice, new product-dimension rows, counts
-    and outcomes.  The target is never rewritten: :func:`current_target`
+    that batch's folders, so a retried batch converges): routes, file audit,
+    load errors, rejects, the loaded records of each slice's last delivery
+    in the batch (one folder per asset class), one pointer per touched
+    slice, new product-dimension rows, counts and outcomes.  The target is never rewritten: :func:`current_target`
     reads, per slice, the records of its latest pointer, so a later or
     corrected delivery replaces its slice, an empty delivery empties it, and
     loading the same deliveries again gives the same target.
@@ -328,14 +328,19 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
     part = f"batch={batch}"
     catalog, parsed = parse_and_check(lines, max_errors, prefix)
 
+    (catalog.where("matched")
+     .select("file_path", "asset_class", "submitter_id", "file_date", "target_table",
+             "staged_name", "staged_path", "archive_path")
+     .write.mode("overwrite").parquet(f"{state}/routes/{part}"))
     file_audit(catalog).write.mode("overwrite").parquet(f"{state}/file_audit/{part}")
     load_errors(parsed).write.mode("overwrite").parquet(f"{state}/load_errors/{part}")
     rejected_rows(parsed).write.mode("overwrite").parquet(f"{state}/rejects/{part}")
 
     last = last_delivery_per_slice(catalog)
+    # One folder per asset class: the per-asset-class target tables.
     (loaded_records(parsed).join(last.select("file_path", "asset_class"), "file_path")
      .select(*TYPED_COLUMNS, "asset_class", record_key().alias("record_key"))
-     .write.mode("overwrite").parquet(f"{state}/records/{part}"))
+     .write.mode("overwrite").partitionBy("asset_class").parquet(f"{state}/records/{part}"))
     (last.select(*SLICE, "file_path", "landed_at")
      .write.mode("overwrite").parquet(f"{state}/pointers/{part}"))
 
