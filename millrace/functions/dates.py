@@ -134,3 +134,9 @@ def parse_timestamp(text: Column | str) -> Column:
             .when(t.rlike(ISO_TIMESTAMP_ZULU),
                   F.regexp_replace(F.regexp_replace(t, "T", " "), "Z", "")
                   .try_cast("timestamp_ntz")))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal (no time zone), independent of the
+    session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

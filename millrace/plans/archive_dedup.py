@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import literal_calendar, month_end, widen_range
+from millrace.functions.dates import literal_calendar, month_end, ntz_literal, widen_range
 from millrace.operators.dedup import business_key, keep_latest
 from millrace.session import materialize
 
@@ -64,7 +64,7 @@ def mark_in_range(df: DataFrame, date_col: str, start: dt.date | None,
 
 def _split(outside_rows: DataFrame, marked: DataFrame, clock: dt.datetime | None) -> DedupResult:
     survivors = outside_rows.unionByName(marked.where("is_survivor").drop("is_survivor"))
-    stamp = F.lit(clock).cast("timestamp_ntz") if clock else F.localtimestamp()
+    stamp = ntz_literal(clock) if clock else F.localtimestamp()
     removed = (marked.where(~F.col("is_survivor")).drop("is_survivor")
                .withColumn("deleted_at", stamp))
     return DedupResult(survivors, removed)
@@ -96,8 +96,8 @@ def period_run_log(spark: SparkSession, removed: DataFrame, date_col: str,
     return (periods.join(found, "period_start", "left")
             .select(F.abs(F.xxhash64(F.lit(started.isoformat()), "period_start")).alias("log_id"),
                     "period_start", period_end.alias("period_end"),
-                    F.lit(started).cast("timestamp_ntz").alias("execution_start"),
-                    F.lit(finished).cast("timestamp_ntz").alias("execution_end"),
+                    ntz_literal(started).alias("execution_start"),
+                    ntz_literal(finished).alias("execution_end"),
                     F.lit(status).alias("status"),
                     F.coalesce("n", F.lit(0)).cast("int").alias("duplicates_found"),
                     F.lit(error).cast("string").alias("error_message")))
