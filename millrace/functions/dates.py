@@ -140,3 +140,34 @@ def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock timestamp literal (no time zone), independent of the
     session and process time zones."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+# Warehouse date/time format tokens and their Spark pattern equivalents,
+# longest first so 'HH24' is read before 'HH'.
+WAREHOUSE_FORMAT_TOKENS = [("YYYY", "yyyy"), ("HH24", "HH"), ("FF6", "SSSSSS"), ("FF", "SSSSSS"),
+                           ("MON", "MMM"), ("MM", "MM"), ("DD", "dd"), ("HH", "hh"),
+                           ("MI", "mm"), ("SS", "ss")]
+
+
+def spark_pattern(warehouse_format: str) -> str:
+    """Translate a warehouse-style format ('YYYY-MM-DD HH24:MI:SS') into a
+    Spark datetime pattern ('yyyy-MM-dd HH:mm:ss')."""
+    out, i = [], 0
+    while i < len(warehouse_format):
+        for token, pattern in WAREHOUSE_FORMAT_TOKENS:
+            if warehouse_format.startswith(token, i):
+                out.append(pattern)
+                i += len(token)
+                break
+        else:
+            ch = warehouse_format[i]
+            out.append(f"'{ch}'" if ch.isalpha() else ch)
+            i += 1
+    return "".join(out)
+
+
+def parse_with_format(text: Column | str, warehouse_format: str, kind: str = "date") -> Column:
+    """Parse text with a warehouse-style format; NULL when it does not fit.
+    ``kind`` is 'date' or 'timestamp' (wall-clock, no time zone)."""
+    ts = F.try_to_timestamp(col_(text), F.lit(spark_pattern(warehouse_format)))
+    return ts.cast("date") if kind == "date" else ts.cast("timestamp_ntz")

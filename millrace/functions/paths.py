@@ -82,6 +82,29 @@ def route_delivery(path: Column | str, asset_class: Column | str, submitter: Col
         "target_table": F.when(ac.isin(list(asset_classes)), F.concat(F.lit("tr_"), F.lower(ac))),
         "staged_name": staged_name(path),
         "staged_path": F.concat(F.lit(f"staging/{stream}/"), staged_name(path)),
-        "archive_path": F.concat(F.lit(f"archive/{stream}/"), col_(submitter), F.lit("/"),
-                                 base_name(path)),
+        "archive_path": archive_location("per_submitter", path, submitter, asset_class, stream),
     }
+
+
+# Archive layouts by name, as path templates over a delivery's parts.
+ARCHIVE_LAYOUTS = {
+    "flat": "archive/{stream}/{base_name}",
+    "per_submitter": "archive/{stream}/{submitter}/{base_name}",
+    "subfolder_submitter": "archive/{stream}/{subfolder}/{submitter}/{base_name}",
+}
+
+
+def archive_location(template: str, path: Column | str, submitter: Column | str,
+                     asset_class: Column | str, stream: str = "trdrpt",
+                     subfolder: str = "processed") -> Column:
+    """Fill an archive path template (or a layout name from
+    ``ARCHIVE_LAYOUTS``) with {stream}, {subfolder}, {submitter},
+    {asset_class} and {base_name}; NULL when a used part is NULL."""
+    template = ARCHIVE_LAYOUTS.get(template, template)
+    parts = {"{submitter}": col_(submitter), "{asset_class}": col_(asset_class),
+             "{base_name}": base_name(path)}
+    out = F.lit(template.replace("{stream}", stream).replace("{subfolder}", subfolder))
+    for token, value in parts.items():
+        if token in template:
+            out = F.when(value.isNotNull(), F.replace(out, F.lit(token), value))
+    return out

@@ -224,3 +224,24 @@ def test_failed_dedup_run_logs_each_period(spark, tmp_path):
     log = spark.read.parquet(f"{out}/run_log").collect()
     assert sorted(r.period_start for r in log) == [D(2024, 1, 1), D(2024, 2, 1)]
     assert all(r.status == "Failed" and "disk went away" in r.error_message for r in log)
+
+
+def test_archive_layouts_and_warehouse_formats(spark):
+    from millrace.functions.dates import parse_with_format, spark_pattern
+    from millrace.functions.paths import archive_location
+    assert spark_pattern("YYYY-MM-DD HH24:MI:SS") == "yyyy-MM-dd HH:mm:ss"
+    df = spark.createDataFrame([("in/x/TRDRPT_IR_SUBA_20240102.txt.zip", "SUBA", "IR",
+                                 "2024-01-02 13:14:15", "2024-13-01")],
+                               "p STRING, s STRING, a STRING, t STRING, bad STRING")
+    row = df.select(
+        archive_location("flat", "p", "s", "a").alias("flat"),
+        archive_location("per_submitter", "p", "s", "a").alias("sub"),
+        archive_location("subfolder_submitter", "p", "s", "a", subfolder="done").alias("fixed"),
+        archive_location("arch/{asset_class}/{submitter}/{base_name}", "p", "s", "a").alias("tpl"),
+        parse_with_format("t", "YYYY-MM-DD HH24:MI:SS", "timestamp").alias("ts"),
+        parse_with_format("bad", "YYYY-MM-DD").alias("d")).first()
+    assert row.flat == "archive/trdrpt/TRDRPT_IR_SUBA_20240102.txt.zip"
+    assert row.sub == "archive/trdrpt/SUBA/TRDRPT_IR_SUBA_20240102.txt.zip"
+    assert row.fixed == "archive/trdrpt/done/SUBA/TRDRPT_IR_SUBA_20240102.txt.zip"
+    assert row.tpl == "arch/IR/SUBA/TRDRPT_IR_SUBA_20240102.txt.zip"
+    assert row.ts == dt.datetime(2024, 1, 2, 13, 14, 15) and row.d is None
