@@ -69,3 +69,12 @@ def top_rows(df: DataFrame, by: Sequence[str], measure: str, tie_break: Sequence
     """Top ``k`` raw rows per group by ``measure``, without summing first."""
     order = [F.col(measure).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break]]
     return top_k(df, by, order, k, rank)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """Order by several keys with mixed directions, e.g.
+    ``[("date", "asc"), ("margin", "desc")]``; NULLs go last.  Meant for the
+    final output only: everything before it is unordered by design."""
+    order = [F.col(c).desc_nulls_last() if d.lower().startswith("desc") else
+             F.col(c).asc_nulls_last() for c, d in keys]
+    return df.orderBy(*order)

@@ -245,3 +245,14 @@ def test_archive_layouts_and_warehouse_formats(spark):
     assert row.fixed == "archive/trdrpt/done/SUBA/TRDRPT_IR_SUBA_20240102.txt.zip"
     assert row.tpl == "arch/IR/SUBA/TRDRPT_IR_SUBA_20240102.txt.zip"
     assert row.ts == dt.datetime(2024, 1, 2, 13, 14, 15) and row.d is None
+
+
+def test_sort_rows_and_union_periods(spark):
+    from millrace.operators.maintenance import union_periods
+    from millrace.operators.rankings import sort_rows
+    a = spark.createDataFrame([(D(2024, 1, 31), 5), (D(2024, 1, 31), 9)], "d DATE, m INT")
+    b = spark.createDataFrame([(D(2023, 12, 29), None)], "d DATE, m INT")
+    got = [tuple(r) for r in sort_rows(union_periods([a, b, a]), [("d", "asc"), ("m", "desc")])
+           .collect()]
+    assert got == [(D(2023, 12, 29), None), (D(2024, 1, 31), 9), (D(2024, 1, 31), 9),
+                   (D(2024, 1, 31), 5), (D(2024, 1, 31), 5)]
