@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m millrace concentration_report /data/tables /data/out/report
+    spark-submit --py-files millrace.zip millrace/__main__.py \\
+        concentration_report /data/tables /data/out/report
     python -m millrace --list
 
 The session takes its settings (master, checkpoint folder, shuffle
