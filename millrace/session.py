@@ -1,4 +1,5 @@
-"""Session helpers: the shared work folder and small, bounded driver checks."""
+"""Session helpers: the shared work folder, materialised intermediates and
+small, bounded checks run on the driver."""
 
 from __future__ import annotations
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables (logs, new table versions, reliable
-    checkpoints) below it, so executors on any host can read them back.  When
+    Jobs write their tables (logs, new table versions, materialised
+    intermediates) below it, so executors on any host can read them back.  When
     the session has no checkpoint folder (a local session, a test), one is
     created and registered, so later calls in the same session reuse it.
     """
