@@ -113,12 +113,13 @@ def run_summary(runs: DataFrame, failed_states: Sequence[str] = ("FAILED", "TIME
                 success_state: str = "SUCCEEDED") -> DataFrame:
     """Monthly run health per job, in one partial aggregate."""
     failed = F.col("state").isin(list(failed_states))
-    seconds = F.timestamp_diff("MICROSECOND", F.col("started_on"), F.col("completed_on")) / 1e6
+    micros = F.timestamp_diff("MICROSECOND", F.col("started_on"), F.col("completed_on"))
     return runs.groupBy("job_name", F.trunc("started_on", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(failed, F.lit(1))).alias("failed"),
         F.count(F.when(F.col("state") == success_state, F.lit(1))).alias("succeeded"),
-        F.avg(seconds).alias("avg_seconds"),
+        # Average whole microseconds, then convert: exact sums, one rounding.
+        (F.avg(micros) / F.lit(1e6)).alias("avg_seconds"),
         F.max_by(F.col("error"), F.when(failed, F.struct("started_on", "run_id"))).alias("last_error"))
 
 
