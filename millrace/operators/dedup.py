@@ -7,8 +7,10 @@ Two strategies, chosen by what the caller needs:
   join on the unique ``id``.  Neither shuffle can be skewed by a hot key: the
   aggregate combines a hot group before the exchange and the join key is
   unique.  This is what removal uses.
-* :func:`flag_duplicates` numbers rows inside each group with a window; it is
-  used only where the per-row position itself is the output.
+* :func:`flag_duplicates` / :func:`duplicate_positions` number rows inside
+  each group, used only where the per-row position itself is the output.
+  With a ``bucket_width`` the numbering runs inside (key, id range) windows
+  plus counts of higher ranges, so a hot key is spread over many tasks.
 
 NULL equals NULL in both (grouping and window partitioning treat NULLs as one
 value).  With ``ignore_case_and_trailing_blanks`` text keys compare the way a
