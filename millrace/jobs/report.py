@@ -182,3 +182,17 @@ def concentration_share_change(spark: SparkSession, root: str) -> DataFrame:
     w = Window.orderBy("date")
     return shares.select("*", *[(F.col(c) - F.lag(c).over(w)).alias(f"{c}_change")
                                 for c in ("fo_top5", "swaps_top5", "total_top5")])
+
+
+def excluded_positions_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and reason, the position rows the report leaves out and
+    their margin owed, to reconcile report totals with the raw positions.
+    One partial aggregate over the classified rows."""
+    classified = P.classify_positions(_positions(spark, root))
+    reason = P.exclusion_reason()
+    return (classified.select(F.trunc("report_date", "month").alias("month"),
+                              reason.alias("reason"), "tm")
+            .where(F.col("reason").isNotNull())
+            .groupBy("month", "reason")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum("tm").cast("decimal(38,2)").alias("tm")))

@@ -259,3 +259,20 @@ SELECT date, fo_top5, swaps_top5, total_top5,
        total_top5 - lag(total_top5) OVER (ORDER BY date) AS total_top5_change
 FROM ({CONCENTRATION_REPORT})
 """
+
+EXCLUDED_POSITIONS_SUMMARY = """
+WITH r AS (
+  SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, -total_margin AS tm,
+    CASE WHEN total_margin IS NULL THEN 'no_margin'
+         WHEN -total_margin <= 0 THEN 'not_owed'
+         WHEN market_segment IS NULL OR market_segment NOT IN ('FuturesOptions', 'IRS', 'CDS')
+           THEN 'unknown_segment'
+         WHEN NOT ((market_segment = 'FuturesOptions' AND venue IN ('NCLR', 'PCHX', 'EUCP'))
+                OR (market_segment = 'IRS' AND venue IN ('NCLR', 'LNCH', 'MRDN'))
+                OR (market_segment = 'CDS' AND venue IN ('NCLR', 'ATCC', 'PCHX', 'SXCC')))
+           THEN 'venue_not_allowed' END AS reason
+  FROM margin_positions
+)
+SELECT month, reason, count(*) AS n_rows, CAST(sum(tm) AS DECIMAL(38,2)) AS tm
+FROM r WHERE reason IS NOT NULL GROUP BY month, reason
+"""

@@ -128,3 +128,15 @@ def snapshot_on_dates(firms: DataFrame, dates: Sequence) -> DataFrame:
 def positions_on_dates(positions: DataFrame, dates: Sequence) -> DataFrame:
     """Positions dated on one of ``dates``; the filter is pushed to the scan."""
     return positions.where(F.col("report_date").isin(list(dates)))
+
+
+def exclusion_reason(venues_by_segment: Mapping[str, Sequence[str]] = REPORT_VENUES) -> Column:
+    """Why a classified row is left out of the report, first reason first:
+    'no_margin' (NULL), 'not_owed' (margin owed not above zero),
+    'unknown_segment' (no rule for the exact segment), 'venue_not_allowed';
+    NULL for rows the report counts."""
+    known = F.col("market_segment").isin(list(venues_by_segment))
+    return (F.when(F.col("tm").isNull(), F.lit("no_margin"))
+            .when(F.col("tm") <= 0, F.lit("not_owed"))
+            .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_segment"))
+            .when(~venue_rule(venues_by_segment), F.lit("venue_not_allowed")))

@@ -256,3 +256,9 @@ def test_sort_rows_and_union_periods(spark):
            .collect()]
     assert got == [(D(2023, 12, 29), None), (D(2024, 1, 31), 9), (D(2024, 1, 31), 9),
                    (D(2024, 1, 31), 5), (D(2024, 1, 31), 5)]
+
+
+def test_excluded_plus_eligible_is_every_position(spark, sf001):
+    total = spark.read.parquet(f"{sf001}/margin_positions.parquet").count()
+    excluded = report.excluded_positions_summary(spark, sf001).agg(F.sum("n_rows")).first()[0]
+    assert excluded + report.eligible_positions(spark, sf001).count() == total
