@@ -98,15 +98,21 @@ def archive_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("dup_share", F.col("dup_rows") / F.col("n_rows")))
 
 
+# HyperLogLog sketch size (log2 of its buckets): about 0.8% relative error.
+HLL_LG_CONFIG_K = 14
+
+
 def approx_duplicate_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per month: exact rows and a HyperLogLog estimate of distinct keys.
 
-    One pass with a fixed-size sketch per month, no shuffle of rows.
+    One pass with a fixed-size sketch per month (combined map-side, so no
+    rows are shuffled); the sketches are compact binary values that could
+    be stored and merged with later months' sketches.
     """
     archive = _archive(spark, root).where(F.col("report_date").isNotNull())
     keys = business_key(archive, ("id",))
+    sketch = F.hll_sketch_agg(key_hash(archive, keys), HLL_LG_CONFIG_K)
     return (archive.groupBy(F.trunc("report_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct(key_hash(archive, keys), 0.01).cast("double")
-                 .alias("approx_keys"))
+                 F.hll_sketch_estimate(sketch).cast("double").alias("approx_keys"))
             .withColumn("approx_dup_share", F.lit(1.0) - F.col("approx_keys") / F.col("n_rows")))
