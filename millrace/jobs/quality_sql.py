@@ -75,3 +75,27 @@ FROM acc a JOIN last l ON a.submitter_id IS NOT DISTINCT FROM l.submitter_id
 """
 
 RULE_HITS = MANDATORY_COLUMN_HITS + " UNION ALL " + DOMAIN_VALUE_HITS
+
+PARSED_RULE_SPECS = """
+WITH s AS (
+  SELECT spec_id, table_name,
+         CASE WHEN json_valid(rules_json) THEN from_json(rules_json,
+           '[{"ColumnName": "VARCHAR", "ExpectedDataType": "VARCHAR", "ValidValues": "VARCHAR"}]')
+         END AS rules
+  FROM rule_specs
+),
+good AS (
+  SELECT spec_id, table_name, unnest(rules) AS r,
+         unnest(range(1, len(rules) + 1)) AS position
+  FROM s WHERE rules IS NOT NULL
+)
+SELECT spec_id, table_name, CAST(position AS INTEGER) AS position, r.ColumnName AS column_name,
+       r.ExpectedDataType AS expected_type, r.ValidValues AS valid_values,
+       CAST(len(list_filter(list_transform(string_split(coalesce(r.ValidValues, ''), ','),
+                                           lambda x: trim(x)), lambda x: x <> '')) AS INTEGER)
+         AS n_values,
+       true AS parse_ok
+FROM good
+UNION ALL
+SELECT spec_id, table_name, NULL, NULL, NULL, NULL, NULL, false FROM s WHERE rules IS NULL
+"""
