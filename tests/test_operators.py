@@ -262,3 +262,19 @@ def test_excluded_plus_eligible_is_every_position(spark, sf001):
     total = spark.read.parquet(f"{sf001}/margin_positions.parquet").count()
     excluded = report.excluded_positions_summary(spark, sf001).agg(F.sum("n_rows")).first()[0]
     assert excluded + report.eligible_positions(spark, sf001).count() == total
+
+
+def test_report_history_publishes_dated_and_current_copies(spark, sf001, tmp_path):
+    from millrace.plans.concentration import update_report_history
+    positions = spark.read.parquet(f"{sf001}/margin_positions.parquet")
+    firms = spark.read.parquet(f"{sf001}/firm_snapshots.parquet")
+    pub = str(tmp_path / "pub")
+    new = update_report_history(spark, positions, firms, str(tmp_path / "history"), pub,
+                                D(2025, 7, 1), first_month=D(2025, 1, 1))
+    n = new.count()
+    assert n > 0
+    for name in ("concentration_20250701", "concentration_current"):
+        rows = spark.read.option("header", True).csv(f"{pub}/{name}").collect()
+        assert len(rows) == n
+        assert all(r["fo_top5"] is None or r["fo_top5"].endswith("%") for r in rows)
+        assert all("/" in r["date"] for r in rows)
