@@ -278,3 +278,26 @@ def test_report_history_publishes_dated_and_current_copies(spark, sf001, tmp_pat
         assert len(rows) == n
         assert all(r["fo_top5"] is None or r["fo_top5"].endswith("%") for r in rows)
         assert all("/" in r["date"] for r in rows)
+
+
+def test_order_stream_state_resolves_and_compacts(spark, tmp_path):
+    from millrace.streaming.orders import compact, current_table
+    schema = "order_id BIGINT, customer_id INT, order_date DATE, total_amount DECIMAL(10,2)"
+    # Made-up order table and two batches of changes.
+    initial, out = str(tmp_path / "initial"), str(tmp_path / "state")
+    spark.createDataFrame([(1, 10, D(2024, 1, 1), decimal.Decimal("1.00")),
+                           (2, 20, D(2024, 1, 2), decimal.Decimal("2.00"))], schema) \
+        .write.parquet(initial)
+    spark.createDataFrame([(2, None, D(2024, 2, 2), None), (3, 30, D(2024, 2, 3),
+                           decimal.Decimal("3.00"))], schema).write.parquet(f"{out}/changes/epoch=0")
+    spark.createDataFrame([(3, 31, D(2024, 3, 3), decimal.Decimal("3.10"))], schema) \
+        .write.parquet(f"{out}/changes/epoch=1")
+    want = {1: (10, D(2024, 1, 1), decimal.Decimal("1.00")), 2: (None, D(2024, 2, 2), None),
+            3: (31, D(2024, 3, 3), decimal.Decimal("3.10"))}
+    got = {r.order_id: (r.customer_id, r.order_date, r.total_amount)
+           for r in current_table(spark, out, initial).collect()}
+    assert got == want
+    base = str(tmp_path / "base")
+    compact(spark, out, initial, base)
+    assert {r.order_id: (r.customer_id, r.order_date, r.total_amount)
+            for r in spark.read.parquet(base).collect()} == want
