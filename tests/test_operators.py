@@ -301,3 +301,30 @@ def test_order_stream_state_resolves_and_compacts(spark, tmp_path):
     compact(spark, out, initial, base)
     assert {r.order_id: (r.customer_id, r.order_date, r.total_amount)
             for r in spark.read.parquet(base).collect()} == want
+
+
+def test_maintenance_helpers(spark):
+    from millrace.functions.columns import first_non_blank, sum_skip_nulls
+    from millrace.operators.maintenance import backfill_column, purge, replace_partitions
+    from millrace.operators.positions import filter_venues
+    # Made-up slices: (submitter, day) with one row each, plus a NULL submitter.
+    t = spark.createDataFrame([("A", 1, "x"), ("A", 2, "y"), ("B", 1, "z"), (None, 1, "n")],
+                              "s STRING, d INT, v STRING")
+    batch = spark.createDataFrame([("A", 1, "new")], "s STRING, d INT, v STRING")
+    slices = spark.createDataFrame([("A", 1), ("B", 1), (None, 1)], "s STRING, d INT")
+    got = sorted(map(tuple, replace_partitions(t, batch, slices, ["s", "d"]).collect()))
+    assert got == [("A", 1, "new"), ("A", 2, "y")]
+    kept = sorted(r.v for r in purge(t, (F.col("s") == "A") & (F.col("d") == 1)).collect())
+    assert kept == ["n", "y", "z"]
+    filled = {r.v for r in backfill_column(t, F.col("s") == "B", "v", F.lit("b")).collect()}
+    assert filled == {"x", "y", "b", "n"}
+    df = spark.createDataFrame([(None, "  ", "c", 1, None), ("a", "b", "c", None, None)],
+                               "p STRING, q STRING, r STRING, m INT, n INT")
+    out = [tuple(r) for r in df.select(first_non_blank("p", "q", "r"),
+                                       sum_skip_nulls("m", "n")).collect()]
+    assert out == [("c", 1), ("a", None)]
+    pos = spark.createDataFrame([("V1", "IRS"), ("V2", "IRS"), ("V2", "FX"), ("V2", None)],
+                                "venue STRING, market_segment STRING")
+    kept = sorted((r.venue, r.market_segment or "")
+                  for r in filter_venues(pos, ["V1"], "V2", ["IRS"]).collect())
+    assert kept == [("V1", "IRS"), ("V2", ""), ("V2", "FX")]
