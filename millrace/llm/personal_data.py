@@ -175,8 +175,8 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.995, tr
     Proposals that are base spans are examples of personal data; those with under
     nine digits and no at sign (versions, years, amounts) are examples of other
     text; the rest is what the trees decide on later.  On a held-out third, the
-    threshold is the lowest score from which ``precision`` of the examples are
-    personal data.  None if the sample lacks either kind of example.
+    threshold lies just below the lowest score from which ``precision`` of the
+    examples are personal data.  None if the sample lacks either kind of example.
     """
     total = docs.count()
     sample = docs.select("text").sample(min(1.0, sample_docs / max(total, 1)), seed)
@@ -200,10 +200,11 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.995, tr
     finally:
         examples.unpersist()
     threshold, right, seen = 0.0, 0.0, 0
-    for found in scores:
+    lower = [found["score"] for found in scores[1:]] + [0.0]
+    for found, next_lower in zip(scores, lower):
         right, seen = right + found["right"], seen + found["all"]
         if found["score"] > 0 and right >= precision * seen:
-            threshold = found["score"] - 1e-6
+            threshold = max(0.0, (found["score"] + next_lower) / 2)
     return Redactor(fitted, threshold if scores else 0.0)
 
 
