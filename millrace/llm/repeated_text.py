@@ -13,8 +13,11 @@ one byte in sixteen has to be ranked.  The rounds are:
 1. rank of the ``SHORT`` bytes at each synchronising position;
 2. for ranks that several documents share, rank of the whole run around it: equal
    runs settle all their strings at once;
-3. for the rest, which lie at the edges of repeated passages, every string of the
-   run by the pair of ranks of its two halves.
+3. for the rest, ranks of the ``MIDDLE`` bytes that end or start with the short ones:
+   one of the two lies in every string of the run, so a run whose middle ranks no
+   other document has drops out;
+4. for what is left, at the edges of repeated passages, every string of the run by
+   the pair of ranks of its two halves.
 
 A rank is the string's 64-bit hash.  Each task settles repeats among its own
 documents first and sends on only the earliest holder of a run, so a passage that a
@@ -32,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.rows import with_row_key
+from millrace.llm.rows import release_shuffles, with_row_key
 from millrace.llm.words import BLOCK, BYTE_VALUES, INVERSES, POWERS, byte_array, mix
 from millrace.session import materialize, ship_with_tasks
 
@@ -42,10 +45,16 @@ ship_with_tasks("millrace.llm.words")
 LENGTH = 50
 SHORT = 20
 HALF = LENGTH // 2
+MIDDLE = (LENGTH + SHORT) // 2
 PER_WINDOW = LENGTH - SHORT + 1
 PLACE_BITS = np.uint64(20)
 PACKED_ROWS = 1 << 16
-RUN_TYPES = "ranks array<bigint>, runs array<bigint>, docs array<bigint>, checks array<bigint>, starts array<bigint>, counts array<bigint>"
+#: What a task sends of its runs.  The short and middle ranks are cut down to 32
+#: and 16 bits: they only decide which runs are looked at further.
+RUN_COLUMNS = {"ranks": pa.int32(), "runs": pa.int64(), "middles": pa.int32(), "docs": pa.int64(), "checks": pa.int32(),
+               "starts": pa.int32(), "counts": pa.int16()}
+RUN_TYPES = ("ranks array<int>, runs array<bigint>, middles array<int>, docs array<bigint>, checks array<int>, "
+             "starts array<int>, counts array<smallint>")
 SPAN_TYPES = "doc_id bigint, row_check bigint, start bigint, stop bigint, settled boolean"
 
 
@@ -61,8 +70,8 @@ def running_sums(data: np.ndarray) -> np.ndarray:
 
 
 def synchronised_runs(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(rank, run rank, start, count) of every run of strings in a text: ``count``
-    strings from ``start`` on share a synchronising position."""
+    """(rank, run rank, middle ranks, start, count) of every run of strings in a text:
+    ``count`` strings from ``start`` on share a synchronising position."""
     step = BLOCK - LENGTH
     for base in range(0, max(len(data) - LENGTH + 1, 0), step):
         part = data[base:base + step + LENGTH - 1]
@@ -81,7 +90,10 @@ def synchronised_runs(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         after = np.append(first[1:], len(place))
         run = string_ranks(sums, first, after + LENGTH - 1)
         run = mix(run + mix(((place[first] - first) * 64 + after - first).astype(np.uint64)))
-        yield ranks[place[first]], run, first + base, after - first
+        sync = place[first]
+        ending = string_ranks(sums, np.maximum(sync + SHORT - MIDDLE, 0), sync + SHORT) >> np.uint64(48)
+        starting = string_ranks(sums, sync, np.minimum(sync + MIDDLE, len(part))) >> np.uint64(48)
+        yield ranks[sync], run, (ending << np.uint64(16)) | starting, first + base, after - first
 
 
 def _order(*keys: np.ndarray) -> np.ndarray:
@@ -107,46 +119,60 @@ def _rank_runs(groups: int):
         for batch in batches:
             found = []
             for doc_id, check, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2)):
-                for ranks, runs, starts, counts in synchronised_runs(byte_array(text.as_py())):
-                    found.append((ranks, runs, np.full(len(runs), doc_id), np.full(len(runs), check), starts, counts))
+                for ranks, runs, middles, starts, counts in synchronised_runs(byte_array(text.as_py())):
+                    found.append((ranks, runs, middles, np.full(len(runs), doc_id), np.full(len(runs), check), starts, counts))
             if not found:
                 continue
-            ranks, runs, docs, checks, starts, counts = map(np.concatenate, zip(*found))
+            ranks, *columns = map(np.concatenate, zip(*found))
             del found
+            runs, docs = columns[0], columns[2]
             order = _order(runs, docs)
-            ranks, runs, docs, checks, starts, counts = (x[order] for x in (ranks, runs, docs, checks, starts, counts))
-            later = docs > docs[_first_of_each(runs)] if len(runs) else np.zeros(0, bool)
+            later = np.empty(len(runs), bool)
+            later[order] = docs[order] > docs[order][_first_of_each(runs[order])]
             group = np.where(later, groups, (ranks >> np.uint64(40)) % np.uint64(groups)).astype(np.int64)
+            columns = [(ranks & np.uint64(0xFFFFFFFF)).astype(np.uint32), *columns]
             order = np.argsort(group, kind="stable")
             limits = np.searchsorted(group[order], np.arange(groups + 2))
             for one in np.flatnonzero(np.diff(limits)):
                 for low in range(limits[one], limits[one + 1], PACKED_ROWS):
                     part = order[low:min(low + PACKED_ROWS, limits[one + 1])]
                     key = int(one) if one < groups else groups + int(docs[part[0]]) % groups
-                    columns = [ranks[part].view(np.int64), runs[part].view(np.int64), docs[part], checks[part],
-                               starts[part], counts[part]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([key], pa.int64()), *(pa.array([c], pa.list_(pa.int64())) for c in columns)],
-                        ["key", "ranks", "runs", "docs", "checks", "starts", "counts"])
+                    packed = [pa.array([_narrow(column[part], kind)], pa.list_(kind))
+                              for column, kind in zip(columns, RUN_COLUMNS.values())]
+                    yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), *packed], ["key", *RUN_COLUMNS])
     return run
 
 
+def _narrow(values: np.ndarray, kind: pa.DataType) -> np.ndarray:
+    """The lowest bytes of whole numbers, as the signed type of that size."""
+    return values.astype(np.dtype(f"int{kind.bit_width}"))
+
+
+def _shared(values: np.ndarray, ranks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether another document has the same value under the same rank."""
+    order = _order(ranks, values, docs)
+    new = np.append(True, (ranks[order][1:] != ranks[order][:-1]) | (values[order][1:] != values[order][:-1]))
+    at = np.flatnonzero(new)
+    several = np.minimum.reduceat(docs[order], at) < np.maximum.reduceat(docs[order], at)
+    shared = np.empty(len(values), bool)
+    shared[order] = several[np.cumsum(new) - 1]
+    return shared
+
+
 def _settle_runs(groups: int):
     def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ranks, runs, docs, checks, starts, counts = (
-            np.concatenate(rows[name].to_list()) for name in ("ranks", "runs", "docs", "checks", "starts", "counts"))
+        ranks, runs, middles, docs, checks, starts, counts = (np.concatenate(rows[name].to_list()) for name in RUN_COLUMNS)
+        starts, counts = starts.astype(np.int64), counts.astype(np.int64)
         if key[0] >= groups:
             return _spans(docs, checks, starts, counts, True)
-        order = _order(ranks, runs, docs)
-        ranks, runs, docs, checks, starts, counts = (x[order] for x in (ranks, runs, docs, checks, starts, counts))
+        order = _order(runs, docs)
+        ranks, runs, middles, docs, checks, starts, counts = (
+            x[order] for x in (ranks, runs, middles, docs, checks, starts, counts))
         later = docs > docs[_first_of_each(runs)]
-        new_rank = np.append(True, ranks[1:] != ranks[:-1])
-        rank_at = np.flatnonzero(new_rank)
-        shared = (np.minimum.reduceat(docs, rank_at) < np.maximum.reduceat(docs, rank_at)) & (
-            np.minimum.reduceat(runs, rank_at) < np.maximum.reduceat(runs, rank_at))
-        open_ = ~later & shared[np.cumsum(new_rank) - 1]
-        return pd.concat([_spans(*(x[later] for x in (docs, checks, starts, counts)), True),
-                          _spans(*(x[open_] for x in (docs, checks, starts, counts)), False)])
+        settled = _spans(*(x[later] for x in (docs, checks, starts, counts)), True)
+        ranks, middles, docs, checks, starts, counts = (x[~later] for x in (ranks, middles, docs, checks, starts, counts))
+        open_ = _shared(middles >> 16, ranks, docs) | _shared(middles & 0xFFFF, ranks, docs)
+        return pd.concat([settled, _spans(*(x[open_] for x in (docs, checks, starts, counts)), False)])
     return settle
 
 
@@ -187,8 +213,21 @@ def repeated_spans(docs: DataFrame, groups: int | None = None) -> DataFrame:
              .where(f"doc_id is not null and octet_length(text) >= {LENGTH}")
              .select("doc_id", F.col("row_check").cast("bigint").alias("row_check"), "text"))
     groups = groups or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = settled_runs(texts, groups)
+    release_shuffles(docs.sparkSession)
+    edges = edge_strings(texts, spans)
+    release_shuffles(docs.sparkSession)
+    return spans.where("settled").drop("settled").unionByName(edges)
+
+
+def settled_runs(texts: DataFrame, groups: int) -> DataFrame:
+    """Runs that an earlier document has as a whole, and those still open."""
     packed = texts.mapInArrow(_rank_runs(groups), f"key bigint, {RUN_TYPES}")
-    spans = materialize(packed.groupBy("key").applyInPandas(_settle_runs(groups), SPAN_TYPES), "repeated-runs")
+    return materialize(packed.groupBy("key").applyInPandas(_settle_runs(groups), SPAN_TYPES), "repeated-runs")
+
+
+def edge_strings(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Strings of open runs that also start in an earlier document."""
     open_runs = (spans.where("not settled").groupBy("doc_id", "row_check")
                  .agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
     strings = materialize(texts.join(open_runs, ["doc_id", "row_check"]).select("doc_id", "row_check", "text", "runs")
@@ -196,9 +235,8 @@ def repeated_spans(docs: DataFrame, groups: int | None = None) -> DataFrame:
                                                    "start bigint"), "open-strings")
     halves = ["first_rank", "second_rank"]
     earliest = strings.groupBy(*halves).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    edges = (strings.join(earliest, halves).where("doc_id > least")
-             .select("doc_id", "row_check", "start", (F.col("start") + LENGTH).alias("stop")))
-    return spans.where("settled").drop("settled").unionByName(edges)
+    return materialize(strings.join(earliest.select(*halves, "least"), halves).where("doc_id > least")
+                       .select("doc_id", "row_check", "start", (F.col("start") + LENGTH).alias("stop")), "edge-strings")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

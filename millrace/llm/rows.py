@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +15,16 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "row_check": F.hash("text", "doc_id")})
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    Spark does so when the driver collects garbage, which can take longer than a
+    job with several large shuffles has disk for.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def map_texts(docs: DataFrame, function, other_columns: str) -> DataFrame:
     """Run ``function`` over frames of ``doc_id`` and ``text``; it returns ``doc_id``
     and ``other_columns``.
