@@ -123,26 +123,31 @@ def _rank_runs(groups: int):
                     found.append((ranks, runs, middles, np.full(len(runs), doc_id), np.full(len(runs), check), starts, counts))
             if not found:
                 continue
-            ranks, *columns = map(np.concatenate, zip(*found))
-            del found
-            runs, docs = columns[0], columns[2]
-            order = _order(runs, docs)
-            later = np.empty(len(runs), bool)
-            later[order] = docs[order] > docs[order][_first_of_each(runs[order])]
-            group = np.where(later, groups, (ranks >> np.uint64(40)) % np.uint64(groups)).astype(np.int64)
-            columns = [(ranks & np.uint64(0xFFFFFFFF)).astype(np.uint32), *columns]
-            order = np.argsort(group, kind="stable")
-            limits = np.searchsorted(group[order], np.arange(groups + 2))
-            for one in np.flatnonzero(np.diff(limits)):
-                for low in range(limits[one], limits[one + 1], PACKED_ROWS):
-                    part = order[low:min(low + PACKED_ROWS, limits[one + 1])]
-                    key = int(one) if one < groups else groups + int(docs[part[0]]) % groups
-                    packed = [pa.array([_narrow(column[part], kind)], pa.list_(kind))
-                              for column, kind in zip(columns, RUN_COLUMNS.values())]
-                    yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), *packed], ["key", *RUN_COLUMNS])
+            yield from _packed(found, groups)
     return run
 
 
+def _packed(found: list[tuple[np.ndarray, ...]], groups: int) -> Iterator[pa.RecordBatch]:
+    """Runs as arrays by group of ranks, for one row per group and batch."""
+    ranks, *columns = map(np.concatenate, zip(*found))
+    found.clear()
+    runs, docs = columns[0], columns[2]
+    order = _order(runs, docs)
+    later = np.empty(len(runs), bool)
+    later[order] = docs[order] > docs[order][_first_of_each(runs[order])]
+    group = np.where(later, groups, (ranks >> np.uint64(40)) % np.uint64(groups)).astype(np.int64)
+    columns = [(ranks & np.uint64(0xFFFFFFFF)).astype(np.uint32), *columns]
+    order = np.argsort(group, kind="stable")
+    limits = np.searchsorted(group[order], np.arange(groups + 2))
+    for one in np.flatnonzero(np.diff(limits)):
+        for low in range(limits[one], limits[one + 1], PACKED_ROWS):
+            part = order[low:min(low + PACKED_ROWS, limits[one + 1])]
+            key = int(one) if one < groups else groups + int(docs[part[0]]) % groups
+            packed = [pa.array([_narrow(column[part], kind)], pa.list_(kind))
+                      for column, kind in zip(columns, RUN_COLUMNS.values())]
+            yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), *packed], ["key", *RUN_COLUMNS])
+
+
 def _narrow(values: np.ndarray, kind: pa.DataType) -> np.ndarray:
     """The lowest bytes of whole numbers, as the signed type of that size."""
     return values.astype(np.dtype(f"int{kind.bit_width}"))
@@ -171,28 +176,31 @@ def _settle_runs(groups: int):
         later = docs > docs[_first_of_each(runs)]
         settled = _spans(*(x[later] for x in (docs, checks, starts, counts)), True)
         ranks, middles, docs, checks, starts, counts = (x[~later] for x in (ranks, middles, docs, checks, starts, counts))
+        if not len(docs):
+            return settled
         open_ = _shared(middles >> 16, ranks, docs) | _shared(middles & 0xFFFF, ranks, docs)
         return pd.concat([settled, _spans(*(x[open_] for x in (docs, checks, starts, counts)), False)])
     return settle
 
 
-def _half_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of the open runs with the ranks of its two halves."""
-    for batch in batches:
-        for doc_id, check, text, runs in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2),
-                                             batch.column(3).to_pylist()):
-            data = byte_array(text.as_py())
+def _rank_strings(groups: int):
+    """Every string of the open runs, ranked by the ranks of its two halves."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             found = []
-            for low, high in merged(np.array([(r["start"], r["stop"]) for r in runs], np.int64), touching=True):
-                for start in range(low, high - LENGTH + 1, BLOCK - LENGTH):
-                    part = data[start:min(high, start + BLOCK - 1)]
-                    sums, at = running_sums(part), np.arange(len(part) - LENGTH + 1)
-                    found.append((string_ranks(sums, at, at + HALF), string_ranks(sums, at + HALF, at + LENGTH), at + start))
-            first, second, starts = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(np.full(len(starts), doc_id)),
-                 pa.array(np.full(len(starts), check)), pa.array(starts)],
-                ["first_rank", "second_rank", "doc_id", "row_check", "start"])
+            for doc_id, check, text, runs in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2),
+                                                 batch.column(3).to_pylist()):
+                data = byte_array(text.as_py())
+                for low, high in merged(np.array([(r["start"], r["stop"]) for r in runs], np.int64)):
+                    for start in range(low, high - LENGTH + 1, BLOCK - LENGTH):
+                        part = data[start:min(high, start + BLOCK - 1)]
+                        sums, at = running_sums(part), np.arange(len(part) - LENGTH + 1)
+                        pairs = mix(string_ranks(sums, at, at + HALF) + mix(string_ranks(sums, at + HALF, at + LENGTH)))
+                        found.append((pairs, pairs, np.zeros(len(at), np.int64), np.full(len(at), doc_id),
+                                      np.full(len(at), check), at + start, np.ones(len(at), np.int64)))
+            if found:
+                yield from _packed(found, groups)
+    return run
 
 
 def merged(spans: np.ndarray, touching: bool = True) -> list[tuple[int, int]]:
@@ -215,7 +223,7 @@ def repeated_spans(docs: DataFrame, groups: int | None = None) -> DataFrame:
     groups = groups or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = settled_runs(texts, groups)
     release_shuffles(docs.sparkSession)
-    edges = edge_strings(texts, spans)
+    edges = edge_strings(texts, spans, groups)
     release_shuffles(docs.sparkSession)
     return spans.where("settled").drop("settled").unionByName(edges)
 
@@ -226,17 +234,14 @@ def settled_runs(texts: DataFrame, groups: int) -> DataFrame:
     return materialize(packed.groupBy("key").applyInPandas(_settle_runs(groups), SPAN_TYPES), "repeated-runs")
 
 
-def edge_strings(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def edge_strings(texts: DataFrame, spans: DataFrame, groups: int) -> DataFrame:
     """Strings of open runs that also start in an earlier document."""
     open_runs = (spans.where("not settled").groupBy("doc_id", "row_check")
                  .agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
-    strings = materialize(texts.join(open_runs, ["doc_id", "row_check"]).select("doc_id", "row_check", "text", "runs")
-                          .mapInArrow(_half_ranks, "first_rank bigint, second_rank bigint, doc_id bigint, row_check bigint, "
-                                                   "start bigint"), "open-strings")
-    halves = ["first_rank", "second_rank"]
-    earliest = strings.groupBy(*halves).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    return materialize(strings.join(earliest.select(*halves, "least"), halves).where("doc_id > least")
-                       .select("doc_id", "row_check", "start", (F.col("start") + LENGTH).alias("stop")), "edge-strings")
+    packed = (texts.join(open_runs, ["doc_id", "row_check"]).select("doc_id", "row_check", "text", "runs")
+              .mapInArrow(_rank_strings(groups), f"key bigint, {RUN_TYPES}"))
+    return materialize(packed.groupBy("key").applyInPandas(_settle_runs(groups), SPAN_TYPES)
+                       .where("settled").drop("settled"), "edge-strings")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
