@@ -50,6 +50,13 @@ def eligible_positions(spark: SparkSession, root: str) -> DataFrame:
     return _eligible(spark, root).select(*P.POSITION_COLUMNS, "origin", "segment", "tm")
 
 
+def report_venue_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Positions of the venues the report draws on, one of them only outside
+    futures/options and FX."""
+    return P.filter_venues(_positions(spark, root), ["NCLR", "ATCC", "PCHX", "EUCP", "SXCC", "MRDN"],
+                           conditional="LNCH", excluded_segments=["FuturesOptions", "FX"])
+
+
 def positions_with_parent(spark: SparkSession, root: str) -> DataFrame:
     """Eligible positions with the parent name of the same date's snapshot."""
     return (C.eligible_with_names(_positions(spark, root), _firms(spark, root))

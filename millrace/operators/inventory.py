@@ -12,9 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_blank
-from millrace.session import at_most
-
-MAX_TAG_KEYS = 1_000
 
 
 def tag_value(tags: str, key: str) -> Column:
@@ -22,18 +19,9 @@ def tag_value(tags: str, key: str) -> Column:
     return F.try_element_at(F.col(tags), F.lit(key))
 
 
-def pivot_tags(df: DataFrame, id_col: str, tags: str, keys: Sequence[str] | None = None,
+def pivot_tags(df: DataFrame, id_col: str, tags: str, keys: Sequence[str],
                prefix: str = "tag_") -> DataFrame:
-    """One ``tag_<key>`` column per tag key, '' where a row lacks it.
-
-    Without ``keys`` the distinct keys are discovered (capped at
-    ``MAX_TAG_KEYS``) and sorted.
-    """
-    if keys is None:
-        found = df.select(F.explode(F.map_keys(tags)).alias("k")).distinct()
-        if not at_most(found, MAX_TAG_KEYS):
-            raise ValueError(f"more than {MAX_TAG_KEYS} distinct tag keys")
-        keys = sorted(r["k"] for r in found.collect())
+    """One ``tag_<key>`` column per tag key, '' where a row lacks it."""
     return df.select(id_col, *[F.coalesce(tag_value(tags, k), F.lit("")).alias(f"{prefix}{k}")
                                for k in keys])
 

@@ -17,10 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import at_most
-
 PLACEHOLDER = "source_column"
-MAX_MAPPINGS = 10_000
 
 
 class ColumnMapping(NamedTuple):
@@ -36,8 +33,6 @@ def active_mappings(mappings: DataFrame, table: str, columns: Sequence[str] | No
     """Active mappings of ``table`` in mapping_id order; with ``columns``,
     those whose source column is absent are skipped."""
     rows = mappings.where((F.col("table_name") == table) & F.col("is_active"))
-    if not at_most(rows, MAX_MAPPINGS):
-        raise ValueError(f"more than {MAX_MAPPINGS} active mappings for {table}")
     out = [ColumnMapping(r["mapping_id"], r["source_column"], r["target_column"],
                          r["target_data_type"], r["transformation_rule"])
            for r in rows.orderBy("mapping_id").collect()]
@@ -48,11 +43,16 @@ def active_mappings(mappings: DataFrame, table: str, columns: Sequence[str] | No
 
 
 def rule_expression(m: ColumnMapping) -> Column:
-    """The mapping's rule with the placeholder bound to its source column."""
+    """The mapping's rule with the placeholder bound to its source column.
+
+    Casts inside the rule give NULL for text that does not convert, like the
+    conversion of its result.
+    """
     source = f"`{m.source_column.replace('`', '``')}`"
     if m.transformation_rule is None:
         return F.col(m.source_column)
-    return F.expr(re.sub(rf"\b{PLACEHOLDER}\b", source, m.transformation_rule))
+    rule = re.sub(r"(?i)\bcast\s*\(", "try_cast(", m.transformation_rule)
+    return F.expr(re.sub(rf"\b{PLACEHOLDER}\b", lambda _: source, rule))
 
 
 def mapped_column(m: ColumnMapping) -> Column:

@@ -126,7 +126,7 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
     except Exception as exc:
         failed = period_run_log(spark, spark.createDataFrame([], archive.schema), date_col,
                                 start, end, grain, clock, max(clock, dt.datetime.now()),
-                                "Failed", str(exc)[:4000])
+                                "Failed", str(exc))
         failed.write.mode("append").parquet(f"{folder}/run_log")
         raise
     return DedupRun(spark.read.parquet(f"{folder}/table"),

@@ -218,7 +218,7 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
     Pending dates are the month-end weekdays from the month after the last
     stored date while they fall before ``as_of``.  With none pending the
     job returns no rows and writes nothing; run twice, the second run finds
-    nothing pending.  After appending, the whole history is published as a
+    nothing pending.  The whole history with the new months is published as a
     formatted CSV under a dated name and under a "current" name.
     """
     from pyspark.sql.utils import AnalysisException
@@ -228,7 +228,9 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
 
     try:
         last = spark.read.parquet(history_path).agg(F.max("date").alias("d")).first()["d"]
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         last = None
     dates = pending_dates(last, as_of, first_month)
     if not dates:
@@ -236,10 +238,11 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
     new = materialize(concentration_report(positions, firms, dates))
     if new.isEmpty():
         return new
-    new.write.mode("append").parquet(history_path)
-    history = spark.read.parquet(history_path)
+    # Published first: if that fails, the months are still pending next time.
+    history = new if last is None else spark.read.parquet(history_path).unionByName(new)
     formatted = format_report(history, "date", REPORT_COLUMNS[1:11], REPORT_COLUMNS[11:])
     for name in (f"concentration_{as_of.strftime('%Y%m%d')}", "concentration_current"):
         formatted.coalesce(1).write.mode("overwrite").option("header", True) \
             .csv(f"{publish_root}/{name}")
+    new.write.mode("append").parquet(history_path)
     return new

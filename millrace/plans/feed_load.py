@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from millrace.functions.paths import (
     base_name, folder, parse_delivery_name, route_delivery, staged_name,
 )
+from millrace.operators.maintenance import backfill_column
 from millrace.session import materialize
 from millrace.sources.feed import (
     TYPED_COLUMNS, deliveries, fault_rows, missing_field_count, parse_records, record_key,
 )
 
 SLICE = ["asset_class", "file_date", "submitter_id"]
+LINE_SCHEMA = "file_path string, landed_at timestamp_ntz, line_no bigint, line string"
 DEFAULT_MAX_ERRORS = 100_000
 PRODUCT_COLUMNS = ["upi", "asset_class_dsb", "instrument_type", "base_product", "sub_product",
                    "notional_ccy"]
@@ -239,11 +241,14 @@ def load_outcomes(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
 def slice_counts(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per slice with an applicable delivery: how many deliveries, and how
     many rows its final state holds."""
-    deliveries_per_slice = (catalog.where("applicable").groupBy(*SLICE)
-                            .agg(F.count(F.lit(1)).alias("deliveries")))
-    final = last_delivery_per_slice(catalog).select(*SLICE, F.col("clean_records").alias("final_rows"))
-    return deliveries_per_slice.join(final, SLICE, "left").select(
-        *SLICE, "deliveries", F.coalesce("final_rows", F.lit(0)).cast("bigint").alias("final_rows"))
+    return (catalog.where("applicable").groupBy(*SLICE)
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.max_by("clean_records", F.struct("landed_at", "file_path")).cast("bigint").alias("final_rows")))
+
+
+def backfill_record_keys(records: DataFrame, audit_id: str) -> DataFrame:
+    """``records`` with ``record_key`` computed anew for one load's rows only."""
+    return backfill_column(records, F.col("audit_id") == audit_id, "record_key", record_key())
 
 
 def late_deliveries(catalog: DataFrame) -> DataFrame:
@@ -273,20 +278,35 @@ def _read_if_exists(spark, path: str) -> DataFrame | None:
 
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def read_state(spark, state: str, name: str) -> DataFrame:
+    """The loaded ``records`` or slice ``pointers`` of a state folder.
+
+    Their schema is declared, so a batch that loaded no record reads as empty, and
+    batch ids and asset classes stay text whatever they look like.
+    """
+    catalog, parsed = parse_feed(spark.createDataFrame([], LINE_SCHEMA))
+    catalog = with_applicability(catalog, parsed)
+    rows = (final_target(parsed, catalog) if name == "records"
+            else last_delivery_per_slice(catalog).select(*SLICE, "file_path", "landed_at"))
+    return spark.read.schema(rows.schema.add("batch", "string")).parquet(f"{state}/{name}")
+
+
 def current_target(spark, state: str) -> DataFrame:
     """The loaded target as of the last finished load batch: for every slice,
     the records written for its latest delivery (landing time, then path,
     then batch)."""
-    pointers = spark.read.parquet(f"{state}/pointers")
+    pointers = read_state(spark, state, "pointers")
     latest = (pointers.groupBy(*SLICE)
               .agg(F.max_by(F.struct("file_path", "batch"),
                             F.struct("landed_at", "file_path", "batch")).alias("_p"))
               .select("_p.file_path", "_p.batch"))
-    records = spark.read.parquet(f"{state}/records")
+    records = read_state(spark, state, "records")
     return records.join(latest, ["file_path", "batch"], "left_semi").drop("batch")
 
 
@@ -295,7 +315,7 @@ def compact_state(spark, state: str, new_state: str) -> None:
     current records as one batch and, per slice, its current pointer.
     Logs (errors, rejects, audit, counts, outcomes) and the product
     dimension are carried over unchanged."""
-    pointers = spark.read.parquet(f"{state}/pointers")
+    pointers = read_state(spark, state, "pointers")
     latest = (pointers.groupBy(*SLICE)
               .agg(F.max_by(F.struct("file_path", "landed_at", "batch"),
                             F.struct("landed_at", "file_path", "batch")).alias("_p"))
@@ -347,7 +367,7 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
     added = product_dimension(parsed, catalog)
     known = _read_if_exists(spark, f"{state}/product_dimension")
     if known is not None:
-        known_upis = known.where(F.col("batch") != batch).select("upi") \
+        known_upis = known.where(F.col("batch").cast("string") != batch).select("upi") \
             .where(F.col("upi").isNotNull()).distinct()
         added = added.join(known_upis, "upi", "left_anti")
     added.write.mode("overwrite").parquet(f"{state}/product_dimension/{part}")

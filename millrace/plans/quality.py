@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import quality as Q
-from millrace.session import at_most
-
-MAX_RULES = 10_000
 
 CONTRACT_MESSAGES = {
     "missing": "Column does not exist in the table.",
@@ -33,10 +30,7 @@ CONTRACT_MESSAGES = {
 
 
 def _rules(specs: DataFrame) -> list:
-    parsed = Q.parse_rule_specs(specs)
-    if not at_most(parsed, MAX_RULES):
-        raise ValueError(f"more than {MAX_RULES} rules; split the specification table")
-    return parsed.orderBy("spec_id", "position").collect()
+    return Q.parse_rule_specs(specs).orderBy("spec_id", "position").collect()
 
 
 def domain_probe(spark: SparkSession, specs: DataFrame,
@@ -54,7 +48,8 @@ def domain_probe(spark: SparkSession, specs: DataFrame,
         items = Q.value_items(r["valid_values"])
         if r["column_name"] not in types or not items:
             continue
-        typed = Q.typed_items(items, types[r["column_name"]])
+        # An item that does not convert cannot occur; the others still can.
+        typed = [value for item in items for value in Q.typed_items([item], types[r["column_name"]]) or []]
         pid = f"p{r['spec_id']}_{r['position']}"
         meta.append((r["spec_id"], r["position"], r["column_name"], r["table_name"], pid))
         if typed:

@@ -43,5 +43,5 @@ def run_saved_query(spark: SparkSession, catalog: Mapping[str, str], name: str |
         else:
             df.schema
     except Exception as exc:
-        return SavedQueryResult(name, "FAILED", None, f"{type(exc).__name__}: {str(exc)[:500]}")
+        return SavedQueryResult(name, "FAILED", None, f"{type(exc).__name__}: {exc}")
     return SavedQueryResult(name, "SUCCEEDED", df, "ok")

@@ -3,6 +3,7 @@ small, bounded checks run on the driver."""
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 import uuid
@@ -17,8 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their tables (logs, new table versions, materialised
     intermediates) below it, so executors on any host can read them back.  When
-    the session has no checkpoint folder (a local session, a test), one is
-    created and registered, so later calls in the same session reuse it.
+    a local session has no checkpoint folder, one is created and registered, so
+    later calls in the same session reuse it; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -29,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="millrace-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
