@@ -220,7 +220,7 @@ def repeated_spans(docs: DataFrame, groups: int | None = None) -> DataFrame:
     texts = (with_row_key(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
              .where(f"doc_id is not null and octet_length(text) >= {LENGTH}")
              .select("doc_id", F.col("row_check").cast("bigint").alias("row_check"), "text"))
-    groups = groups or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = groups or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = settled_runs(texts, groups)
     release_shuffles(docs.sparkSession)
     edges = edge_strings(texts, spans, groups)
