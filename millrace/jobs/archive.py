@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import literal_calendar
 from millrace.operators.dedup import business_key, duplicate_positions, group_sizes, key_hash
-from millrace.plans.archive_dedup import DedupRun, run_dedup
+from millrace.operators.rankings import market_shares
+from millrace.plans.archive_dedup import DedupRun, remove_duplicates, run_dedup
 from millrace.session import run_folder
 from millrace.sources.tables import read_table
 
@@ -98,6 +99,13 @@ def archive_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("dup_share", F.col("dup_rows") / F.col("n_rows")))
 
 
+def market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open positions per futures market, counting re-loaded copies once, with
+    the share of the five largest traders on the long and on the short side."""
+    kept = remove_duplicates(_archive(spark, root), "report_date", *MONTH_RANGE).survivors
+    return market_shares(kept)
+
+
 # HyperLogLog sketch size (log2 of its buckets): about 0.8% relative error.
 HLL_LG_CONFIG_K = 14
 

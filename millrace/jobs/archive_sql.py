@@ -76,3 +76,17 @@ SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, reporting_firm_i
        sum(n - 1) / sum(n) AS dup_share
 FROM g GROUP BY ALL
 """
+
+MARKET_CONCENTRATION = """
+WITH traders AS (
+  SELECT report_date, contract_market_code, trader_name, sum(long) AS l, sum(short) AS s
+  FROM (""" + ARCHIVE_DEDUP + """) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report_date, contract_market_code ORDER BY l DESC NULLS LAST) AS lp,
+         row_number() OVER (PARTITION BY report_date, contract_market_code ORDER BY s DESC NULLS LAST) AS sp
+  FROM traders)
+SELECT report_date, contract_market_code, sum(l) AS long_total, sum(s) AS short_total,
+       count(*) AS traders, sum(l) FILTER (lp <= 5) / nullif(sum(l), 0) AS long_top5,
+       sum(s) FILTER (sp <= 5) / nullif(sum(s), 0) AS short_top5
+FROM ranked GROUP BY report_date, contract_market_code
+"""

@@ -99,8 +99,19 @@ def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_count_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Staged against written record counts per applicable delivery."""
-    catalog, _ = _parsed(spark, root)
-    return L.count_reconcile(catalog)
+    return L.run_feed_load(spark, _lines(spark, root), run_folder(spark, "feed-counts")).counts
+
+
+def feed_load_by_slice_partition(spark: SparkSession, root: str) -> DataFrame:
+    """The target stored as one partition per slice, rewriting only delivered slices."""
+    catalog, parsed = _parsed(spark, root)
+    return L.replace_slice_partitions(parsed, catalog, run_folder(spark, "feed-slices"))
+
+
+def trade_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trades, notional, cleared trades and counterparties per currency."""
+    catalog, parsed = _parsed(spark, root)
+    return L.trade_activity(L.final_target(parsed, catalog))
 
 
 def feed_load_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -87,5 +87,5 @@ def export_csv_by_key(spark: SparkSession, root: str) -> DataFrame:
     jobs = _jobs(spark, root).select(*EXPORT_COLUMNS,
                                      safe_file_name(F.col("role")).alias("file_name"))
     write_csv_by_key(jobs, out, "file_name")
-    written = spark.read.option("header", True).csv(out)
+    written = spark.read.option("header", True).option("multiLine", True).csv(out)
     return written.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))

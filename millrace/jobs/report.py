@@ -17,6 +17,7 @@ from millrace.operators import aggregates as A
 from millrace.operators import positions as P
 from millrace.operators.rankings import top_groups, top_rows
 from millrace.plans import concentration as C
+from millrace.session import run_folder
 from millrace.sources.tables import read_table
 
 
@@ -39,6 +40,17 @@ def concentration_report(spark: SparkSession, root: str) -> DataFrame:
     return C.concentration_report(positions, _firms(spark, root), dates)
 
 
+def concentration_report_formatted(spark: SparkSession, root: str,
+                                   as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """The report as published for readers: a CSV file, read back as text."""
+    return C.publish_report(concentration_report(spark, root), run_folder(spark, "published"), as_of)
+
+
+def firm_name_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods during which each firm carried each reporting name."""
+    return P.name_periods(_firms(spark, root))
+
+
 def classify_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every position row with origin, segment group and margin owed."""
     return (P.classify_positions(_positions(spark, root))

@@ -276,3 +276,26 @@ WITH r AS (
 SELECT month, reason, count(*) AS n_rows, CAST(sum(tm) AS DECIMAL(38,2)) AS tm
 FROM r WHERE reason IS NOT NULL GROUP BY month, reason
 """
+
+FIRM_NAME_PERIODS = """
+WITH names AS (
+  SELECT DISTINCT snapshot_date AS d, venue, firm_id,
+         rtrim(CASE WHEN coalesce(trim(parent_name), '') = '' THEN legal_name ELSE parent_name END) AS name
+  FROM firm_snapshots),
+calendar AS (SELECT d, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT d FROM names)),
+runs AS (
+  SELECT names.*, n - row_number() OVER (PARTITION BY venue, firm_id, name ORDER BY n) AS run
+  FROM names JOIN calendar USING (d))
+SELECT venue, firm_id, name, min(d) AS valid_from, max(d) AS valid_to, count(*) AS snapshots,
+       max(d) = (SELECT max(d) FROM calendar) AS is_current
+FROM runs GROUP BY venue, firm_id, name, run
+"""
+
+_AMOUNTS = ("total", "futures", "cds", "irs", "fo_c", "fo_h", "cds_c", "cds_h", "irs_c", "irs_h")
+_SHARES = ("fo_top5", "swaps_top5", "total_top5")
+
+CONCENTRATION_REPORT_FORMATTED = (
+    "SELECT strftime(date, '%m/%d/%Y') AS date, "
+    + ", ".join(f"format('{{:,}}', CAST(round({c}) AS HUGEINT)) AS {c}" for c in _AMOUNTS) + ", "
+    + ", ".join(f"format('{{:.1f}}%', round({c} * 100, 1)) AS {c}" for c in _SHARES)
+    + " FROM (" + CONCENTRATION_REPORT + ")")

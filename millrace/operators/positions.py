@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_blank
@@ -140,3 +140,23 @@ def exclusion_reason(venues_by_segment: Mapping[str, Sequence[str]] = REPORT_VEN
             .when(F.col("tm") <= 0, F.lit("not_owed"))
             .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_segment"))
             .when(~venue_rule(venues_by_segment), F.lit("venue_not_allowed")))
+
+
+def name_periods(firms: DataFrame) -> DataFrame:
+    """Unbroken periods during which a firm carried a reporting name.
+
+    A period spans successive snapshot dates of the whole table, so a month without any
+    snapshot is no gap.  Numbering the dates needs one row per date only.
+    """
+    names = parent_names(firms).where("report_date is not null")
+    dates = names.select("report_date").distinct()
+    calendar = dates.select("report_date", F.row_number().over(Window.orderBy("report_date")).alias("_n"),
+                            F.max("report_date").over(Window.partitionBy()).alias("_last"))
+    named = ["venue", "firm_id", "name"]
+    steady = F.col("_n") - F.row_number().over(Window.partitionBy(*named).orderBy("_n"))
+    return (names.join(calendar, "report_date").withColumn("_run", steady)
+            .groupBy(*named, "_run")
+            .agg(F.min("report_date").alias("valid_from"), F.max("report_date").alias("valid_to"),
+                 F.count(F.lit(1)).alias("snapshots"),
+                 (F.max("report_date") == F.max("_last")).alias("is_current"))
+            .drop("_run"))

@@ -78,3 +78,22 @@ def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
     order = [F.col(c).desc_nulls_last() if d.lower().startswith("desc") else
              F.col(c).asc_nulls_last() for c, d in keys]
     return df.orderBy(*order)
+
+
+def market_shares(positions: DataFrame, n: int = 5) -> DataFrame:
+    """Per date and market: long and short totals, number of traders and the share of
+    each total held by its ``n`` largest traders.
+
+    Rows are summed per trader before anything is ranked.  NULL dates, markets and
+    traders count as values of their own.
+    """
+    market = ["report_date", "contract_market_code"]
+    ranked = positions.groupBy(*market, "trader_name").agg(F.sum("long").alias("long"),
+                                                           F.sum("short").alias("short"))
+    for side in ("long", "short"):
+        ranked = rank_and_mask(ranked, market, side, n, [F.col("trader_name").asc_nulls_first()])
+    return ranked.groupBy(*market).agg(
+        F.sum("long").alias("long_total"), F.sum("short").alias("short_total"),
+        F.count(F.lit(1)).alias("traders"),
+        *[F.try_divide(F.sum(f"{side}_sel"), F.sum(side)).alias(f"{side}_top{n}")
+          for side in ("long", "short")])

@@ -206,6 +206,47 @@ def pending_dates(last_history_date: dt.date | None, as_of: dt.date,
     return [d for d in month_end_dates(start, as_of) if d < as_of]
 
 
+REPORT_LABELS = ["Business Date", "Total", "Futures", "CDS", "IRS", "Customer Futures",
+                 "House Futures", "Customer CDS", "House CDS", "Customer IRS", "House IRS",
+                 "Top5 % Futures", "Top5 % Swaps", "Top5 % Total"]
+
+
+def publish_report(report: DataFrame, folder: str, as_of: dt.date) -> DataFrame:
+    """Write ``report`` for readers as a CSV in date order, under a dated name and under
+    a current name, and return the current one read back as text."""
+    from millrace.functions.formatting import format_report
+    from millrace.session import materialize
+
+    # One row per month: small enough for the single file that readers expect.
+    rows = materialize(report, "report").repartition(1).sortWithinPartitions("date")
+    formatted = format_report(rows, "date", REPORT_COLUMNS[1:11], REPORT_COLUMNS[11:]) \
+        .select(*REPORT_COLUMNS).toDF(*REPORT_LABELS).coalesce(1)
+    for name in (f"concentration_{as_of.strftime('%Y%m%d')}", "concentration_current"):
+        formatted.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}")
+    text = ", ".join(f"{c} STRING" for c in REPORT_COLUMNS)
+    return report.sparkSession.read.schema(text).option("header", True) \
+        .csv(f"{folder}/concentration_current")
+
+
+RESTATED = ["irs", "total", "swaps_top5", "total_top5"]
+
+
+def restate_history(spark, positions: DataFrame, firms: DataFrame, history: str) -> DataFrame:
+    """Recompute the stored report history under the present rules.
+
+    ``history`` holds one folder ``version=N`` per statement; the highest is in force and
+    the earlier ones stay.  Returns, per restated date, the figures before and after.
+    """
+    latest = spark.read.parquet(history).agg(F.max("version")).first()[0]
+    concentration_report(positions, firms, report_dates_covering(positions)) \
+        .write.parquet(f"{history}/version={latest + 1}")
+    before, after = [spark.read.parquet(f"{history}/version={v}")
+                     .select("date", *[F.col(c).alias(f"{c}_{when}") for c in RESTATED])
+                     for v, when in ((latest, "before"), (latest + 1, "after"))]
+    return after.join(before, "date", "left").select(
+        "date", *[f"{c}_{when}" for c in RESTATED for when in ("before", "after")])
+
+
 def empty_report(spark) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA)
 

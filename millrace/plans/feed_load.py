@@ -34,6 +34,8 @@ from millrace.session import materialize
 from millrace.sources.feed import (
     TYPED_COLUMNS, deliveries, fault_rows, missing_field_count, parse_records, record_key,
 )
+from millrace.sources.files import binary_files, read_compressed_lines, relative_path
+from millrace.sources.tables import write_table
 
 SLICE = ["asset_class", "file_date", "submitter_id"]
 LINE_SCHEMA = "file_path string, landed_at timestamp_ntz, line_no bigint, line string"
@@ -200,13 +202,14 @@ def file_audit(catalog: DataFrame, stream: str = "TRDRPT", step: str = "STAGE")
     return parent.unionByName(child)
 
 
-def count_reconcile(catalog: DataFrame, step: str = "DATAMART") -> DataFrame:
-    """Expected (staged) against actual (written) records per applicable
-    delivery; balanced when every missing record had a fault."""
-    a = catalog.where("applicable")
-    rejected = F.col("n_records") - F.col("clean_records")
+def count_reconcile(catalog: DataFrame, written: DataFrame, step: str = "DATAMART") -> DataFrame:
+    """Expected (staged) records per applicable delivery against those found in the
+    ``written`` records; balanced when every missing record had a fault."""
+    found = written.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_written"))
+    a = catalog.where("applicable").join(found, "file_path", "left").fillna(0, ["n_written"])
+    rejected = F.col("n_records") - F.col("n_written")
     return a.select("file_path", F.col("n_records").alias("expected_record_count"),
-                    F.col("clean_records").alias("actual_record_count"),
+                    F.col("n_written").alias("actual_record_count"),
                     rejected.alias("rejected_count"), F.lit(step).alias("process_step"),
                     (rejected == F.col("faulty_records")).alias("balanced"))
 
@@ -335,8 +338,8 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
 
     Every output is appended under ``batch=<batch_id>`` (overwriting only
     that batch's folders, so a retried batch converges): routes, file audit,
-    load errors, rejects, the loaded records of each slice's last delivery
-    in the batch (one folder per asset class), one pointer per touched
+    load errors, rejects, the loaded records of every applicable delivery
+    (one folder per asset class), one pointer per touched
     slice, new product-dimension rows, counts and outcomes.  The target is never rewritten: :func:`current_target`
     reads, per slice, the records of its latest pointer, so a later or
     corrected delivery replaces its slice, an empty delivery empties it, and
@@ -358,7 +361,8 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
 
     last = last_delivery_per_slice(catalog)
     # One folder per asset class: the per-asset-class target tables.
-    (loaded_records(parsed).join(last.select("file_path", "asset_class"), "file_path")
+    (loaded_records(parsed)
+     .join(catalog.where("applicable").select("file_path", "asset_class"), "file_path")
      .select(*TYPED_COLUMNS, "asset_class", record_key().alias("record_key"))
      .write.mode("overwrite").partitionBy("asset_class").parquet(f"{state}/records/{part}"))
     (last.select(*SLICE, "file_path", "landed_at")
@@ -371,7 +375,8 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
             .where(F.col("upi").isNotNull()).distinct()
         added = added.join(known_upis, "upi", "left_anti")
     added.write.mode("overwrite").parquet(f"{state}/product_dimension/{part}")
-    count_reconcile(catalog).write.mode("overwrite").parquet(f"{state}/counts/{part}")
+    written = read_state(spark, state, "records").where(F.col("batch") == batch)
+    count_reconcile(catalog, written).write.mode("overwrite").parquet(f"{state}/counts/{part}")
     load_outcomes(catalog, parsed).write.mode("overwrite").parquet(f"{state}/outcomes/{part}")
     catalog.unpersist()
     read = spark.read
@@ -381,6 +386,80 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
                                       "file_audit", "counts", "outcomes")])
 
 
+def load_landed_files(spark, root: str, landed: DataFrame, state: str,
+                      batch_id: str | int | None = None) -> FeedLoadRun:
+    """Load the zip and gzip deliveries lying under ``root``.
+
+    ``landed`` is their listing: ``file_path`` relative to ``root`` and ``landed_at``.
+    Each file is unpacked, loaded as :func:`run_feed_load` does, and kept whole in
+    ``state/archive`` under its archive path.  A file that cannot be unpacked changes
+    nothing but gets a failure among the outcomes.
+    """
+    import uuid
+
+    batch = str(batch_id) if batch_id is not None else uuid.uuid4().hex
+    unpacked = materialize(read_compressed_lines(spark, root, report_errors=True)
+                           .withColumnRenamed("path", "file_path"), "unpacked")
+    (unpacked.where("error is not null")
+     .select("file_path", F.lit("FAILURE").alias("status"), F.lit(1).cast("bigint").alias("error_count"),
+             F.format_string("FAILURE: %s - the file cannot be unpacked: %s",
+                             base_name("file_path"), "error").alias("message"))
+     .write.mode("overwrite").parquet(f"{state}/outcomes/batch={batch}-unpacking"))
+    lines = (unpacked.where("error is null").join(landed, "file_path")
+             .select("file_path", "landed_at", "line_no", "line"))
+    run = run_feed_load(spark, lines, state, batch)
+    routes = spark.read.parquet(f"{state}/routes/batch={batch}").select("file_path", "archive_path")
+    (binary_files(spark, root)
+     .select(relative_path(F.col("path"), root).alias("file_path"), "content")
+     .join(routes, "file_path").select("archive_path", "content")
+     .write.mode("overwrite").parquet(f"{state}/archive/batch={batch}"))
+    return run
+
+
+SLICE_PARTITIONS = ["asset_class", "slice_date", "slice_submitter"]
+
+
+def replace_slice_partitions(parsed: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """Store each slice's last delivery as its own partition of the table at ``path``.
+
+    Only the delivered slices' partitions are rewritten.  A slice whose delivery has no
+    valid record gets one marker row without a line number, which replaces the old rows
+    and is left out when reading.  Returns the whole table, read back with its declared
+    types.
+    """
+    last = last_delivery_per_slice(catalog).select(
+        "file_path", "asset_class", F.col("file_date").alias("slice_date"),
+        F.col("submitter_id").alias("slice_submitter"), "clean_records")
+    records = loaded_records(parsed).select(*TYPED_COLUMNS, record_key().alias("record_key"))
+    rows = records.join(last.drop("clean_records"), "file_path")
+    emptied = last.where("clean_records = 0").drop("clean_records")
+    rows = rows.unionByName(emptied, allowMissingColumns=True)
+    write_table(rows.hint("rebalance", *SLICE_PARTITIONS), path, "overwrite", SLICE_PARTITIONS)
+    stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where("line_no is not null").select(
+        *TYPED_COLUMNS, "asset_class", "record_key", "slice_date", "slice_submitter")
+
+
+def trade_activity(target: DataFrame) -> DataFrame:
+    """Trades, notional, cleared trades and distinct counterparties per asset class,
+    month of the report date and currency.
+
+    Every trade is dealt to both of its parties and summed per party first, with the
+    amounts on the first side only, so that one shuffle serves sums and distinct count.
+    """
+    group = ["asset_class", "month", "currency"]
+    sides = target.select("asset_class", F.trunc("report_date", "month").alias("month"), "currency",
+                          "notional", "cleared_ind", F.posexplode(F.array("cp1", "cp2")).alias("side", "party"))
+    first = F.col("side") == 0
+    per_party = sides.groupBy(*group, "party").agg(
+        F.count(F.when(first, 1)).alias("trades"),
+        F.sum(F.when(first, F.col("notional"))).alias("notional"),
+        F.count(F.when(first & (F.col("cleared_ind") == "Y"), 1)).alias("cleared_trades"))
+    return per_party.groupBy(*group).agg(
+        F.sum("trades").alias("trades"), F.sum("notional").cast("decimal(38,2)").alias("notional"),
+        F.sum("cleared_trades").alias("cleared_trades"), F.count("party").alias("counterparties"))
+
+
 def submitter_quality(catalog: DataFrame) -> DataFrame:
     """Feed quality per submitter, asset class and month of the file date:
     deliveries, corrections (another delivery of the slice landed earlier),

@@ -76,14 +76,16 @@ _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def split_fields(line: Column, sep: str = "|", quote: str = '"') -> Column:
-    """Split on ``sep`` where it is outside ``quote`` (an even number of quotes
-    follows it), keeping empty trailing fields.
+    """Split on ``sep`` outside ``quote``, keeping empty trailing fields; a quote
+    that is never closed reaches to the end of the line.
 
-    Lines without a quote take a plain split; only quoted lines pay for the
-    look-ahead, which rescans the rest of the line at every separator.
+    Lines without a quote take a plain split.  Quoted lines are read once from left
+    to right: with a separator put before the line, every field is one match, and the
+    possessive repeats neither go back nor recurse, however many fields there are.
     """
     s, q = "\\" + sep, quote
-    quoted = F.split(line, f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)", -1)
+    field = rf"{s}((?:[^{s}{q}]++|{q}[^{q}]*+(?:{q}|\z))*+)"
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), F.lit(1))
     return F.when(F.instr(line, quote) == 0, F.split(line, s, -1)).otherwise(quoted)
 
 
