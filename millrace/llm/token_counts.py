@@ -9,6 +9,7 @@ edit took away the blank that parted them, and then updates the sums above.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -79,14 +80,23 @@ class TokenTree:
         for leaf in self.leaves:
             starts.append(position)
             position += len(leaf)
+        same_shape = True
         for edit in sorted(edits, reverse=True):
-            self._apply_one(edit, starts)
+            before = len(self.leaves)
+            first, last = self._replace_leaves(edit, starts)
+            same_shape = same_shape and len(self.leaves) == before
+            if same_shape:
+                self._add_up(first, last)
+        if not same_shape:
+            self.sums = self._levels(self.sums[0])
+
+    def _replace_leaves(self, edit: Edit, starts: list[int]) -> tuple[int, int]:
+        """Encode the leaves that an edit touches anew; returns the first and last.
 
-    def _apply_one(self, edit: Edit, starts: list[int]) -> None:
-        first = last = 0
-        for i, start in enumerate(starts):
-            first = i if start <= edit.start else first
-            last = i if start < max(edit.end, edit.start + 1) else last
+        Edits come from the last to the first, so ``starts`` is right up to each one.
+        """
+        first = bisect_right(starts, edit.start) - 1
+        last = bisect_left(starts, max(edit.end, edit.start + 1)) - 1
         touched = "".join(self.leaves[first:last + 1])
         at = edit.start - starts[first]
         changed = touched[:at] + edit.text + touched[at + edit.end - edit.start:]
@@ -98,14 +108,13 @@ class TokenTree:
             changed += self.leaves[last]
         new = slices(changed, LEAF_CHARS)
         counts = [self._count(leaf) for leaf in new]
-        same_shape = len(new) == last + 1 - first
         self.leaves[first:last + 1] = new
         self.sums[0][first:last + 1] = counts
         starts[first:last + 1] = accumulate(map(len, new[:-1]), initial=starts[first])
-        if not same_shape:
-            self.sums = self._levels(self.sums[0])
-            return
-        low, high = first, last
+        return first, last
+
+    def _add_up(self, low: int, high: int) -> None:
+        """Renew the sums above leaves ``low`` to ``high``."""
         for below, level in zip(self.sums, self.sums[1:]):
             low, high = low // 2, high // 2
             for node in range(low, high + 1):
