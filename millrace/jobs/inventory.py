@@ -82,10 +82,9 @@ def lookup_groups_by_id_or_name(spark: SparkSession, root: str) -> DataFrame:
 
 def export_csv_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Write the job listing as CSV, one file per role with a safe name,
-    and report each file's data lines (read back from what was written)."""
+    and report how many jobs each file lists."""
     out = run_folder(spark, "export-by-role")
     jobs = _jobs(spark, root).select(*EXPORT_COLUMNS,
                                      safe_file_name(F.col("role")).alias("file_name"))
     write_csv_by_key(jobs, out, "file_name")
-    written = spark.read.option("header", True).option("multiLine", True).csv(out)
-    return written.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    return jobs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -68,6 +68,15 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: str = "id",
               .withColumn("is_survivor", F.coalesce("is_survivor", F.lit(False))))
 
 
+def superseded_ids(df: DataFrame, keys: Sequence[str], order: str = "id",
+                   ignore_case_and_trailing_blanks: bool = False) -> DataFrame:
+    """The ``order`` values that are not the greatest of their key group, and
+    nothing else: what a removal has to look up."""
+    kcols = key_columns(df, keys, ignore_case_and_trailing_blanks)
+    latest = df.groupBy(*kcols).agg(F.max(order).alias(order)).select(order)
+    return df.select(order).join(latest, order, "left_anti")
+
+
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: str = "id",
                     ignore_case_and_trailing_blanks: bool = False,
                     bucket_width: int | None = None) -> DataFrame:

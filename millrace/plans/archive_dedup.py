@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import literal_calendar, month_end, ntz_literal, widen_range
-from millrace.operators.dedup import business_key, keep_latest
+from millrace.operators.dedup import business_key, keep_latest, superseded_ids
 from millrace.session import materialize
 
 RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
@@ -112,13 +112,15 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
     never the path ``archive`` was read from) and ``run_log``.
     """
     try:
-        # The marked range is computed once and read back by both writes.
-        outside_rows, marked = mark_in_range(
-            archive, date_col, start, end, grain,
-            ignore_case_and_trailing_blanks=ignore_case_and_trailing_blanks)
-        result = _split(outside_rows, materialize(marked, "dedup-marked"), clock)
-        result.removed.write.mode("overwrite").parquet(f"{folder}/deletion_log")
-        result.survivors.write.mode("overwrite").parquet(f"{folder}/table")
+        # Only the removed ids are stored in between: both writes look them up.
+        inside = archive.where(in_range(date_col, *widen_range(start, end, grain)))
+        gone = materialize(superseded_ids(inside, business_key(archive), "id", ignore_case_and_trailing_blanks),
+                           "dedup-removed-ids")
+        (archive.join(gone, "id", "left_semi").select(archive.columns)
+         .withColumn("deleted_at", ntz_literal(clock))
+         .write.mode("overwrite").parquet(f"{folder}/deletion_log"))
+        (archive.join(gone, "id", "left_anti").select(archive.columns)
+         .write.mode("overwrite").parquet(f"{folder}/table"))
         log = spark.read.parquet(f"{folder}/deletion_log")
         run_log = period_run_log(spark, log, date_col, start, end, grain, clock,
                                  max(clock, dt.datetime.now()))

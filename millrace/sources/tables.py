@@ -30,12 +30,19 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     writer.parquet(path)
 
 
-def write_csv_by_key(df: DataFrame, path: str, key: str | None = None) -> None:
-    """CSV with a header; with ``key``, one file per key value, in a folder
-    named after the (already sanitised) key.  Each key goes to one task so
-    its folder holds a single file."""
-    writer = (df.repartition(key) if key else df.coalesce(1)).write.mode("overwrite") \
-        .option("header", True)
-    if key:
-        writer = writer.partitionBy(key)
-    writer.csv(path)
+def write_csv_by_key(df: DataFrame, path: str, key: str) -> None:
+    """One CSV file with a header per value of ``key``, named by that value.
+
+    ``path`` must be new, and the values safe as file names.  Each key goes to one
+    task, which writes one file; that file then gets its name.
+    """
+    df.repartition(key).write.option("header", True).partitionBy(key).csv(path)
+    context = df.sparkSession.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    system = hadoop.Path(path).getFileSystem(context._jsc.hadoopConfiguration())
+    for file in system.globStatus(hadoop.Path(f"{path}/{key}=*/part-*")) or ():
+        folder = file.getPath().getParent()
+        name = folder.getName().split("=", 1)[1]
+        if not system.rename(file.getPath(), hadoop.Path(path, name)):
+            raise OSError(f"could not name the file {path}/{name}")
+        system.delete(folder, True)

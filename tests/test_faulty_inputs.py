@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from millrace.operators.mapping import ColumnMapping, apply_mappings
 from millrace.plans import feed_load
 from millrace.session import run_folder
 from millrace.sources.delimited import parse_csv_lines
+from millrace.sources.files import list_files, read_compressed_lines
+from millrace.sources.tables import write_csv_by_key
 
 HEADER = ("recordId|auditId|fileGroupId|fileDt|submitterId|usi|execTs|expiry|cp1|cp2|uti|notional|currency|"
           "accrualDays|valuationDate|reportDate")
@@ -71,3 +74,23 @@ def test_separator_is_plain_text(spark):
 def test_no_listed_value_fits_a_nested_column(spark):
     nested = spark.range(1).select(F.array("id").alias("a")).schema["a"].dataType
     assert quality.typed_items(["1"], nested) is None
+
+
+def test_hidden_names_are_listed_and_never_skipped_in_silence(spark, tmp_path):
+    for name in ("a.gz", "_x.GZ", "in/.y.gz", "_old/in/z.gz", "in/b.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"made up for the test")
+    found = list_files(spark, str(tmp_path), ".gz").collect()
+    assert sorted(row.path for row in found) == ["_old/in/z.gz", "_x.GZ", "a.gz", "in/.y.gz"]
+    assert {row.size for row in found} == {20}
+    with pytest.raises(ValueError, match="_x.GZ"):
+        read_compressed_lines(spark, str(tmp_path))
+
+
+def test_one_named_csv_file_per_key(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "x.csv"), ("two\nlines", "x.csv"), ("b", "_y.csv")], "name string, file string")
+    out = tmp_path / "export"
+    write_csv_by_key(rows.repartition(3), str(out), "file")
+    assert {path.name for path in out.iterdir() if path.suffix == ".csv"} == {"x.csv", "_y.csv"}
+    assert (out / "_y.csv").read_text() == "name\nb\n"
+    assert sorted(pd.read_csv(out / "x.csv")["name"]) == ["a", "two\nlines"]
