@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.paths import split_uri
 from millrace.plans import feed_load as L
 from millrace.session import run_folder
-from millrace.sources.feed import TYPED_COLUMNS
+from millrace.sources.feed import TYPED_COLUMNS, record_key
 from millrace.sources.tables import read_table
 
 TARGET_COLUMNS = TYPED_COLUMNS + ["asset_class", "record_key"]
@@ -30,6 +30,11 @@ def _parsed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return catalog, parsed
 
 
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed records for a job that reads them once: nothing is stored in between."""
+    return L.parse_feed(_lines(spark, root)).parsed
+
+
 def feed_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every delivery and return the final per-asset-class target."""
     run = L.run_feed_load(spark, _lines(spark, root), run_folder(spark, "feed-load"))
@@ -57,27 +62,22 @@ def feed_layout_detect(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_typed_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record that fits its header, typed and aligned to the newest layout."""
-    _, parsed = _parsed(spark, root)
-    return parsed.where("fits").select(*TYPED_COLUMNS)
+    return _records(spark, root).where("fits").select(*TYPED_COLUMNS)
 
 
 def feed_record_keys(spark: SparkSession, root: str) -> DataFrame:
     """Business hash key of every typed record."""
-    _, parsed = _parsed(spark, root)
-    from millrace.sources.feed import record_key
-    return parsed.where("fits").select("file_path", "line_no", record_key().alias("record_key"))
+    return _records(spark, root).where("fits").select("file_path", "line_no", record_key().alias("record_key"))
 
 
 def feed_load_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every fault found while loading, by file, line and column."""
-    _, parsed = _parsed(spark, root)
-    return L.load_errors(parsed)
+    return L.load_errors(_records(spark, root))
 
 
 def feed_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Faulty records as delivered, once per fault."""
-    _, parsed = _parsed(spark, root)
-    return L.rejected_rows(parsed)
+    return L.rejected_rows(_records(spark, root))
 
 
 def feed_slice_replace(spark: SparkSession, root: str) -> DataFrame:

@@ -119,17 +119,14 @@ def origin_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_margin_totals(spark: SparkSession, root: str) -> DataFrame:
     """Several margin measures summed per report date over eligible rows."""
-    e = _eligible(spark, root)
     ms = F.col("market_segment")
-    sums = A.conditional_sums(e, ["report_date"], {
+    return A.conditional_sums(_eligible(spark, root), ["report_date"], {
         "fo": (ms == "FuturesOptions", "tm"),
         "swaps": (ms.isin("IRS", "CDS"), "tm"),
         "customer": (F.col("origin") == "C", "tm"),
         "house": (F.col("origin") == "H", "tm"),
         "total": (F.lit(True), "tm"),
-    }, zero_fill=True)
-    counts = A.slice_counts(e, ["report_date"], "n_rows")
-    return sums.join(counts, "report_date")
+    }, zero_fill=True, count="n_rows")
 
 
 def top_firms_per_segment(spark: SparkSession, root: str) -> DataFrame:

@@ -44,11 +44,12 @@ def pivot_sum(df: DataFrame, by: Sequence[str], pivot: str, values: Sequence[str
 
 
 def conditional_sums(df: DataFrame, by: Sequence[str], sums: Mapping[str, tuple[Column, str]],
-                     zero_fill: bool = False) -> DataFrame:
+                     zero_fill: bool = False, count: str | None = None) -> DataFrame:
     """One aggregate pass computing ``sum(measure)`` under several conditions.
 
     ``sums`` maps an output name to (condition, measure column).  A sum over
-    no rows is NULL, or 0 when ``zero_fill`` is set.
+    no rows is NULL, or 0 when ``zero_fill`` is set.  ``count`` names a column
+    for the number of rows.
     """
     aggs = []
     for out, (cond, measure) in sums.items():
@@ -56,6 +57,8 @@ def conditional_sums(df: DataFrame, by: Sequence[str], sums: Mapping[str, tuple[
         if zero_fill:
             s = F.coalesce(s, F.lit(0))
         aggs.append(s.cast("decimal(38,2)").alias(out))
+    if count:
+        aggs.append(F.count(F.lit(1)).alias(count))
     return df.groupBy(*by).agg(*aggs)
 
 

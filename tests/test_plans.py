@@ -49,3 +49,12 @@ def test_no_python_evaluation(spark, sf001, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                  "PythonUDF"):
         assert node not in text
+
+
+def test_daily_totals_read_positions_once(spark, sf001):
+    assert scans(plan(report.daily_margin_totals(spark, sf001)), "margin_positions") == 1
+
+
+def test_single_output_feed_jobs_read_the_lines_themselves(spark, sf001):
+    for job in (feed.feed_typed_records, feed.feed_record_keys, feed.feed_load_errors, feed.feed_rejected_rows):
+        assert scans(plan(job(spark, sf001)), "feed_lines") > 0
