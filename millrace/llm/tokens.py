@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import tiktoken
 
@@ -34,16 +34,18 @@ def _byte_of_symbol() -> dict[str, int]:
 def encoder(vocabulary: str) -> tiktoken.Encoding:
     """Encoder of a byte-level BPE vocabulary in JSON; ids are merge ranks.
 
-    Special tokens' strings inside a text are ordinary text.
+    The vocabulary's added tokens part a text and have ids of their own.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {token["content"] for token in spec.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
+    if any(" " in content for content in special):
+        raise ValueError("an added token with a blank could lie across a place where texts are cut")
     symbols = _byte_of_symbol()
     ranks = {bytes(symbols[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT_PATTERN,
-                             mergeable_ranks=ranks, special_tokens={})
+                             mergeable_ranks=ranks, special_tokens=special)
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> list[str]:
@@ -61,7 +63,7 @@ def slices(text: str, size: int = SLICE_CHARS) -> list[str]:
 
 def encode(text: str | None, vocabulary: str) -> list[int]:
     """Token ids of a text; none for NULL."""
-    encode_part = encoder(vocabulary).encode_ordinary
+    encode_part = partial(encoder(vocabulary).encode, allowed_special="all")
     if not text:
         return []
     if len(text) <= SLICE_CHARS:

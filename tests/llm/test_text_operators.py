@@ -129,7 +129,7 @@ def test_rules_run_by_rejections_per_cost(spark):
 def test_token_ids_equal_the_tokenizer_and_edits_recount():
     vocabulary = tokens.default_vocabulary()
     reference = tokenizers.Tokenizer.from_file(vocabulary)
-    reference.encode_special_tokens = True
+    assert tokens.encode("a <|endoftext|> b", vocabulary) == [64, 220, 50256, 275]
     rng = random.Random(5)
     parts = ["a", "b ", "  ", "\n", "é", "'s", "don't", "\xa0", "1", "x", "!!", "日本", "\t", "<|endoftext|>", "the ", " of", "🙂"]
     for _ in range(150):
