@@ -1,13 +1,19 @@
 """Quality classifier by importance resampling.
 
-Two generative models over hashed n-grams, one of the target text (labelled
-good documents) and one of the whole raw corpus, give every document an
-importance weight: the log of how much likelier its text is as target text.
+Two generative models over n-grams, one of the target text (labelled good
+documents) and one of the whole raw corpus, give every document an importance
+weight: the log of how much likelier its text is as target text.
 Documents are then drawn without replacement by Gumbel top-k: each weight gets
 reproducible Gumbel noise and the largest perturbed weights win.
 
-N-grams are words, word pairs and word beginnings.  A document's log weight is
-the lower of two readings, both in nats on the scale of the first:
+N-grams are words, word beginnings and word pairs, each counted by its 64-bit
+hash in a table that grows with the corpus, so no two share a count.  The table
+is dealt by kind and hash range.  Documents travel in chunks: a chunk asks each
+range once for the n-grams it has and gets their log ratios back, so neither the
+driver nor any task needs the whole table.
+
+A document's log weight is the lower of two readings, both in nats on the scale
+of the first:
 
 * its least target-like passage of ``PASSAGE_WORDS`` words, which finds text
   that is broken throughout or in one part;
@@ -20,25 +26,28 @@ says nothing for or against it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.rows import release_shuffles
 from millrace.llm.words import (
     FOLDED_VALUES, POSITION_FACTORS, byte_array, mix, window_hashes, word_bounds, word_hashes,
 )
-from millrace.session import ship_with_tasks
+from millrace.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 ship_with_tasks("millrace.llm.words")
 
-BUCKET_BITS = 20
-BLOCK_BITS = 13
+KINDS = 3
+CHUNK_BYTES = 12 << 20
+RANGE_BYTES = 32 << 20
+LEAST_RANGE_BITS = 6
 BEGINNING_BYTES = 7
 PASSAGE_WORDS = 25
 EVIDENCE = 3.0
@@ -46,16 +55,19 @@ MILD = 0.5
 
 
 class ImportanceModel(NamedTuple):
-    """Log ratio per n-gram bucket, and the readings of good documents at the
+    """Table of n-gram counts in ``2 ** range_bits`` hash ranges a kind, the good
+    documents' share of all n-grams, and the readings of good documents at the
     calibrated share of losses."""
 
-    log_ratios: np.ndarray
-    passage_cut: float
-    strewn_cut: float
+    counts: DataFrame
+    range_bits: int
+    good_share: float
+    passage_cut: float = 0.0
+    strewn_cut: float = 0.0
 
 
-def ngram_buckets(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of a text's words, word beginnings and word pairs."""
+def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's words, word beginnings and word pairs."""
     data = byte_array(text)
     starts, ends = word_bounds(data)
     words = word_hashes(data)
@@ -63,48 +75,163 @@ def ngram_buckets(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     for offset in range(BEGINNING_BYTES if len(starts) else 0):
         at = np.minimum(starts + offset, len(data) - 1)
         beginnings += np.where(starts + offset < ends, FOLDED_VALUES[data[at]] * POSITION_FACTORS[offset], 0)
-    pairs = window_hashes(words, 2) if len(words) > 1 else words[:0]
-    shift = np.uint64(64 - BUCKET_BITS)
-    return tuple((x >> shift).astype(np.int64) for x in (words, mix(beginnings), pairs))
+    return words, mix(beginnings), window_hashes(words, 2) if len(words) > 1 else words[:0]
 
 
-def _count_blocks(labelled_good: np.ndarray):
-    """Bucket counts of one partition: all of its documents, and the good ones."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-        seen = False
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            good = np.isin(ids, labelled_good)
-            for text, is_good in zip(batch.column(1), good):
-                buckets = np.concatenate(ngram_buckets(text.as_py()))
-                np.add.at(totals[0], buckets, 1)
-                if is_good:
-                    np.add.at(totals[1], buckets, 1)
-                seen = True
-        if seen:
-            blocks = totals.reshape(2, -1, 1 << BLOCK_BITS)
-            for block in range(blocks.shape[1]):
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block], pa.int32()),
-                    "raw": pa.array([blocks[0, block]], pa.list_(pa.int64())),
-                    "good": pa.array([blocks[1, block]], pa.list_(pa.int64()))})
-    return count
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of equal weight side by side."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], decompressed_size=count * width, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, count).T).view(kind).ravel()
+
+
+def _packed_hashes(ascending: np.ndarray) -> bytes:
+    return _packed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _ranges(kind: int, ascending: np.ndarray, range_bits: int) -> Iterator[tuple[int, slice]]:
+    """Number and place of every hash range that has n-grams of a kind."""
+    firsts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+    bounds = [*np.searchsorted(ascending, firsts).tolist(), len(ascending)]
+    for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        if start < end:
+            yield (kind << range_bits) + number, slice(start, end)
 
 
-def _add_blocks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"block": [key[0]], "raw": [np.sum(np.stack(rows["raw"]), axis=0)],
-                         "good": [np.sum(np.stack(rows["good"]), axis=0)]})
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows in lists of about ``CHUNK_BYTES``."""
+    chunk, size = [], 0
+    for batch in batches:
+        rows = max(1, batch.num_rows // (1 + batch.nbytes // (2 * CHUNK_BYTES)))
+        for start in range(0, batch.num_rows, rows):
+            chunk.append(batch.slice(start, rows))
+            size += chunk[-1].nbytes
+            if size >= CHUNK_BYTES:
+                yield chunk
+                chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
-def readings(text: str | None, log_ratios: np.ndarray) -> tuple[float, float]:
-    """Log ratio of the worst passage, and of unlikely words per root length."""
-    words, beginnings, pairs = ngram_buckets(text)
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _by_kind(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """All texts' n-grams of one kind after another, and how many each text has.
+
+    What has been handed out is not kept, as a chunk's n-grams take much memory.
+    """
+    kinds = [[] for _ in range(KINDS)]
+    for text in texts:
+        for found, hashes in zip(kinds, ngrams(text)):
+            found.append(hashes)
+    while kinds:
+        found = kinds.pop(0)
+        sizes, found = [len(x) for x in found], _joined(found)
+        yield found, sizes
+
+
+def _count_ngrams(labelled_good: np.ndarray, range_bits: int):
+    """N-gram counts of each chunk: all of its documents, and the good ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            is_good = []
+            for batch in chunk:
+                ids = batch.column(0)
+                is_good += (np.isin(ids.fill_null(0).to_numpy(zero_copy_only=False), labelled_good)
+                            & ids.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for kind, (found, sizes) in enumerate(_by_kind(text.as_py() for batch in chunk for text in batch.column(1))):
+                good_hashes, times = np.unique(found[np.repeat(is_good, sizes)], return_counts=True)
+                hashes, raw = np.unique(found, return_counts=True)
+                good = np.zeros(len(hashes), np.int64)
+                good[np.searchsorted(hashes, good_hashes)] = times
+                rows = [(number, _packed_hashes(hashes[at]), _packed(raw[at]), _packed(good[at]))
+                        for number, at in _ranges(kind, hashes, range_bits)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, y) for x, y in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+                        ["hash_range", "hashes", "raw", "good"])
+    return count
+
+
+def _add_counts(key: tuple, rows: pa.Table) -> pa.Table:
+    """Counts of one hash range.  N-grams that occur once, and not in good
+    documents, are left out: that is what a missing one means."""
+    hashes = np.concatenate([_unpacked_hashes(x.as_py()) for x in rows["hashes"]])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    raw, good = (np.add.reduceat(np.concatenate([_unpacked(x.as_py(), np.int64) for x in rows[name]])[order], first)
+                 for name in ("raw", "good"))
+    told = (raw > 1) | (good > 0)
+    return pa.table({
+        "hash_range": pa.array([key[0].as_py()], pa.int32()), "hashes": [_packed_hashes(hashes[first][told])],
+        "raw": [_packed(raw[told])], "good": [_packed(good[told])],
+        "all_raw": [int(raw.sum())], "all_good": [int(good.sum())]})
+
+
+def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, chunk[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
+            for batch in chunk:
+                stream.write_batch(batch)
+        yield pa.RecordBatch.from_pydict({"chunk": [uuid.uuid4().hex], "docs": [sink.getvalue().to_pybytes()]})
+
+
+def _ask(range_bits: int):
+    """Each chunk's distinct n-grams by hash range."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, docs in zip(batch.column(0), batch.column(1)):
+                texts = pa.ipc.open_stream(docs.as_buffer()).read_all()["text"]
+                for kind, (found, _) in enumerate(_by_kind(text.as_py() for text in texts)):
+                    hashes = np.unique(found)
+                    rows = [(number, _packed_hashes(hashes[at])) for number, at in _ranges(kind, hashes, range_bits)]
+                    if rows:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([x[0] for x in rows], pa.int32()), pa.array([chunk.as_py()] * len(rows)),
+                             pa.array([x[1] for x in rows], pa.binary())], ["hash_range", "chunk", "hashes"])
+    return ask
+
+
+def _answer(good_share: float):
+    """Log ratios of the n-grams that each chunk asks one hash range for."""
+    def answer(key: tuple, asked: pa.Table, counts: pa.Table) -> pa.Table:
+        known, ratios = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+        once = np.float32(np.log(EVIDENCE / (good_share + EVIDENCE)))
+        if counts.num_rows:
+            known = _unpacked_hashes(counts["hashes"][0].as_py())
+            raw, good = (_unpacked(counts[name][0].as_py(), np.int64) for name in ("raw", "good"))
+            ratios = np.log((good + EVIDENCE) / (raw * good_share + EVIDENCE)).astype(np.float32)
+        known, ratios = np.append(known, np.uint64(0)), np.append(ratios, once)
+        answers = []
+        for row in asked["hashes"]:
+            hashes = _unpacked_hashes(row.as_py())
+            at = np.searchsorted(known[:-1], hashes)
+            answers.append(_packed(np.where(known[at] == hashes, ratios[at], once)))
+        return pa.table({"chunk": asked["chunk"], "hash_range": asked["hash_range"], "ratios": pa.array(answers, pa.binary())})
+    return answer
+
+
+def readings(words: np.ndarray, beginnings: np.ndarray, pairs: np.ndarray) -> tuple[float, float]:
+    """Log ratio of the worst passage, and of unlikely words per root length,
+    from the log ratios of a text's n-grams."""
     if not len(words):
         return 0.0, 0.0
-    begin = log_ratios[beginnings].astype(np.float64)
-    every = log_ratios[words] + begin
-    every[1:] += log_ratios[pairs]
+    begin = beginnings.astype(np.float64)
+    every = words + begin
+    every[1:] += pairs
     if len(every) > PASSAGE_WORDS:
         sums = np.concatenate(([0.0], np.cumsum(every)))
         passage = (sums[PASSAGE_WORDS:] - sums[:-PASSAGE_WORDS]).min()
@@ -114,25 +241,32 @@ def readings(text: str | None, log_ratios: np.ndarray) -> tuple[float, float]:
     return float(passage), float(strewn)
 
 
-def _add_readings(model_ratios, text_column: str, only: np.ndarray | None = None):
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = model_ratios.value
-        for batch in batches:
-            if only is not None:
-                batch = batch.filter(pa.array(np.isin(batch.column(0).to_numpy(zero_copy_only=False), only)))
-            texts = batch.column(batch.schema.get_field_index(text_column))
-            found = np.array([readings(x.as_py(), ratios) for x in texts]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found[:, 0]), pa.array(found[:, 1])],
-                [*batch.schema.names, "passage_reading", "strewn_reading"])
+def _add_readings(range_bits: int):
+    def add(key: tuple, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(chunk["docs"][0].as_buffer()).read_all()
+        answers = answers.sort_by("hash_range")
+        kinds = answers["hash_range"].to_numpy() >> range_bits
+        by_text = []
+        for kind, (found, sizes) in enumerate(_by_kind(text.as_py() for text in docs["text"])):
+            _, place = np.unique(found, return_inverse=True)
+            told = [_unpacked(answers["ratios"][int(i)].as_py(), np.float32) for i in np.flatnonzero(kinds == kind)]
+            ratios = np.concatenate([np.zeros(0, np.float32), *told])[place]
+            by_text.append(np.split(ratios, np.cumsum(sizes)[:-1]))
+        both = np.array([readings(*x) for x in zip(*by_text)]).reshape(-1, 2)
+        return (docs.append_column("passage_reading", pa.array(both[:, 0]))
+                .append_column("strewn_reading", pa.array(both[:, 1])))
     return add
 
 
-def _with_readings(docs: DataFrame, log_ratios: np.ndarray, only: np.ndarray | None = None) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
+def _with_readings(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    chunks = materialize(docs.mapInArrow(_pack_chunks, "chunk string, docs binary"), "text-chunks")
+    asked = chunks.mapInArrow(_ask(model.range_bits), "hash_range int, chunk string, hashes binary")
+    answers = materialize(asked.groupBy("hash_range").cogroup(model.counts.groupBy("hash_range")).applyInArrow(
+        _answer(model.good_share), "chunk string, hash_range int, ratios binary"), "ngram-ratios")
+    release_shuffles(docs.sparkSession)
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_add_readings(shared, "text", only),
-                           f"{types}, passage_reading double, strewn_reading double")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _add_readings(model.range_bits), f"{types}, passage_reading double, strewn_reading double")
 
 
 def _some(labels: DataFrame, rows: int) -> np.ndarray:
@@ -142,6 +276,20 @@ def _some(labels: DataFrame, rows: int) -> np.ndarray:
     return np.array([r[0] for r in chosen.collect()], np.int64)
 
 
+def count_ngrams(texts: DataFrame, labelled_good: np.ndarray) -> ImportanceModel:
+    """Count the n-grams of ``doc_id`` and ``text`` rows, without calibration."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    range_bits = max(LEAST_RANGE_BITS, (size // RANGE_BYTES).bit_length())
+    counts = materialize(
+        texts.mapInArrow(_count_ngrams(labelled_good, range_bits), "hash_range int, hashes binary, raw binary, good binary")
+        .groupBy("hash_range").applyInArrow(
+            _add_counts, "hash_range int, hashes binary, raw binary, good binary, all_raw long, all_good long"),
+        "ngram-counts")
+    release_shuffles(texts.sparkSession)
+    raw, good = counts.agg(F.sum("all_raw"), F.sum("all_good")).first()
+    return ImportanceModel(counts.drop("all_raw", "all_good"), range_bits, (good or 0) / max(raw or 0, 1))
+
+
 def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 100_000,
         calibration_rows: int = 10_000, loss: float = 0.002) -> ImportanceModel:
     """Count n-grams over every document and calibrate on good ones.
@@ -150,31 +298,22 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 100_000,
     those of quality 1 that are not toxic.  At most ``labelled_rows`` of them
     make the target model, and at most ``calibration_rows`` of the rest (of all,
     if too few are left) fix the readings that only ``loss`` of them fall below.
-    The model has a fixed number of buckets, so what reaches the driver has a
-    fixed size.
     """
     good = _some(labels.where("quality = 1 and coalesce(toxic, 0) = 0"), labelled_rows + calibration_rows)
     held = good[::max(2, -(-len(good) // calibration_rows))] if len(good) > 1 else good
     target = np.setdiff1d(good, held) if len(good) > 1 else good
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    blocks = (texts.where("doc_id is not null").mapInArrow(
-        _count_blocks(target), "block int, raw array<bigint>, good array<bigint>")
-        .groupBy("block").applyInPandas(_add_blocks, "block int, raw array<bigint>, good array<bigint>"))
-    raw, seen = np.zeros((2, 1 << BUCKET_BITS))
-    for row in blocks.toLocalIterator():
-        part = slice(row.block << BLOCK_BITS, (row.block + 1) << BLOCK_BITS)
-        raw[part], seen[part] = row.raw, row.good
-    expected = raw * (seen.sum() / max(raw.sum(), 1))
-    log_ratios = np.log((seen + EVIDENCE) / (expected + EVIDENCE)).astype(np.float32)
-    known = _with_readings(texts.where("doc_id is not null"), log_ratios, held).agg(
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    model = count_ngrams(texts, target)
+    held_ids = docs.sparkSession.createDataFrame([(int(i),) for i in held], "doc_id long")
+    known = _with_readings(texts.join(F.broadcast(held_ids), "doc_id", "left_semi"), model).agg(
         F.percentile_approx("passage_reading", loss, 10_000), F.percentile_approx("strewn_reading", loss, 10_000)).first()
-    return ImportanceModel(log_ratios, min(known[0] or 0.0, -1e-3), min(known[1] or 0.0, -1e-3))
+    return model._replace(passage_cut=min(known[0] or 0.0, -1e-3), strewn_cut=min(known[1] or 0.0, -1e-3))
 
 
 def score(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """``docs`` with ``log_weight``; all of its own columns are kept."""
     same_scale = F.lit(model.passage_cut / model.strewn_cut)
-    return (_with_readings(docs, model.log_ratios)
+    return (_with_readings(docs, model)
             .withColumn("log_weight", F.least("passage_reading", F.col("strewn_reading") * same_scale))
             .drop("passage_reading", "strewn_reading"))
 

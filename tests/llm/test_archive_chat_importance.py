@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import random
 
-from millrace.llm import chat, importance, warc_store
+import numpy as np
+
+from millrace.llm import chat, importance, warc_store, words
 
 
 def test_archive_round_trip(spark):
@@ -69,6 +71,23 @@ def test_classifier_on_held_out_documents(spark):
     assert held[5000] and held[5001]
 
 
+def test_rare_bad_word_keeps_its_own_count(spark):
+    # The bad word's hash starts with the same 20 bits as that of a common word.
+    def start(word):
+        values = words.FOLDED_VALUES[words.byte_array(word)] * words.POSITION_FACTORS[:len(word)]
+        return int(words.mix(values.sum(dtype=np.uint64, keepdims=True))[0]) >> 44
+    common = {start(f"w{i}"): f"w{i}" for i in range(300)}
+    bad = next(word for word in (f"x{i}" for i in range(100_000)) if start(word) in common)
+    rng = random.Random(4)
+    docs = [(i, " ".join([*rng.choices(list(common.values()), k=60), *[bad if i % 10 == 0 else common[start(bad)]] * 5]))
+            for i in range(1000)]
+    labels = [(i, int(i % 10 != 0), 0) for i in range(1000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    model = importance.fit(table, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    strewn = importance._with_readings(table, model).select("doc_id", "strewn_reading").collect()
+    assert all((row.strewn_reading < -0.5) == (row.doc_id % 10 == 0) for row in strewn)
+
+
 def test_draw_takes_exactly_the_largest_keys(spark):
     scored = spark.createDataFrame([(i, float(i % 7)) for i in range(50)], "doc_id long, sample_key double")
     found = {row.doc_id for row in importance.draw(scored, 10).collect()}
