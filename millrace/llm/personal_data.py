@@ -43,12 +43,19 @@ HINTS = {
 LOOSE_NUMBER = r"(?<![A-Za-z0-9.])[+(]?[0-9](?:[\x20().,/:-]{0,2}[0-9])++(?![A-Za-z0-9])"
 LOOSE_ADDRESS = r"(?<![^\s\"'<(])[^\s@\"'<(]{1,64}+(?:@|\x20?[\[(]at[\])]\x20?)[^\s@\"'>)]{1,255}+"
 CONTEXT_CHARS = 24
-#: Fewer digits cannot identify anyone: versions, years, amounts.
-LEAST_DIGITS = 9
+#: Numbers with fewer digits are mostly versions, years and amounts.
+LONG_DIGITS = 9
+#: Local phone numbers have 7 or 8 digits in groups like these; two years do not count.
+LOCAL_GROUPS = (r"(?!(?:19|20)[0-9]{2}[\x20.-]?(?:19|20)[0-9]{2}(?![0-9]))(?:[0-9]{3,4}[\x20.-]?[0-9]{4}"
+                r"|[0-9]{3}(?:[\x20.-][0-9]{2}){2}|[0-9]{2}(?:[\x20.-][0-9]{2}){3})(?![0-9]|[.-][0-9])")
+PHONE_WORDS = r"(?i:\b(?:tel|telephone|phone|call|fax|mobile)\b)"
+#: A local number right behind such a word is one whatever else the corpus holds.
+LOCAL_NUMBER = (r"(?=[0-9])(?<=" + PHONE_WORDS + r"(?:\x20(?:no|number|us|me|at|on|is)\b)?[.:]?\x20?)"
+                + LOCAL_GROUPS)
 CONTACT_WORDS = r"(?i)\b(?:tel|phone|call|fax|mobile|card|account|iban|visa|ip|host|mail|e-mail|contact)\b"
 
 FEATURES = ("digits", "length", "groups", "longest_group", "dots", "plus", "brackets", "at_sign", "contact_word",
-            "quoted")
+            "quoted", "local_groups")
 
 
 class Redactor(NamedTuple):
@@ -117,11 +124,12 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
 
 def with_proposals(docs: DataFrame) -> DataFrame:
     """Add ``proposals``: loose spans that no base span overlaps or equals one,
-    with their features."""
+    with their features; and ``local_numbers``, those right behind a phone word."""
     text = F.col("text")
     docs = with_matches(docs, "numbers", LOOSE_NUMBER, text.rlike("[0-9][^A-Za-z]?[0-9]"))
     docs = with_matches(docs, "addresses", LOOSE_ADDRESS,
                         F.contains(text, F.lit("@")) | text.rlike(r"[\[(]at[\])]"))
+    docs = with_matches(docs, "local_numbers", LOCAL_NUMBER, text.rlike(PHONE_WORDS + r"[^0-9]{0,24}[0-9]{2}"))
 
     def described(span: Column) -> Column:
         value, before = span["value"], F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
@@ -138,6 +146,7 @@ def with_proposals(docs: DataFrame) -> DataFrame:
             "at_sign": value.rlike(r"@|[\[(]at[\])]"),
             "contact_word": context.rlike(CONTACT_WORDS),
             "quoted": context.rlike("[\"'=]\\s*$"),
+            "local_groups": value.rlike("^" + LOCAL_GROUPS + "$") & value.rlike("[^0-9]"),
         }
         return F.struct(span["start"].alias("start"), span["end"].alias("end"),
                         *(number[name].cast("double").alias(name) for name in FEATURES))
@@ -145,7 +154,10 @@ def with_proposals(docs: DataFrame) -> DataFrame:
     proposed = F.filter(F.concat("numbers", "addresses"), lambda span: ~F.exists(base, lambda known: (
         (known["start"] < span["end"]) & (span["start"] < known["end"])
         & ~((known["start"] == span["start"]) & (known["end"] == span["end"])))))
-    return docs.withColumn("proposals", F.transform(proposed, described)).drop("numbers", "addresses")
+    apart = F.filter("local_numbers", lambda span: ~F.exists(base, lambda known: (
+        (known["start"] < span["end"]) & (span["start"] < known["end"]))))
+    return (docs.withColumn("proposals", F.transform(proposed, described)).withColumn("local_numbers", apart)
+            .drop("numbers", "addresses"))
 
 
 def _nested(node) -> tuple | float:
@@ -172,19 +184,23 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.995, tr
         seed: int = 5) -> Redactor | None:
     """Train on the proposals of at most about ``sample_docs`` documents.
 
-    Proposals that are base spans are examples of personal data; those with under
-    nine digits and no at sign (versions, years, amounts) are examples of other
-    text; the rest is what the trees decide on later.  On a held-out third, the
+    Proposals that are base spans or local phone numbers behind a phone word are
+    examples of personal data.  Examples of other text have under nine digits and no
+    at sign (versions, years, amounts), unless seven or eight digits stand near a
+    contact word or in groups like a phone number's.  The rest is what the trees
+    decide on later.  On a held-out third, the
     threshold lies just below the lowest score from which ``precision`` of the
     examples are personal data.  None if the sample lacks either kind of example.
     """
     total = docs.count()
     sample = docs.select("text").sample(min(1.0, sample_docs / max(total, 1)), seed)
-    known = F.exists("base_spans", lambda span: (span["start"] == F.col("one.start")) & (span["end"] == F.col("one.end")))
+    same = lambda span: (span["start"] == F.col("one.start")) & (span["end"] == F.col("one.end"))
+    known = F.exists("base_spans", same) | F.exists("local_numbers", same)
     examples = (with_proposals(with_base_spans(sample))
-                .select("base_spans", F.explode("proposals").alias("one"))
+                .select("base_spans", "local_numbers", F.explode("proposals").alias("one"))
                 .select("one.*", known.cast("double").alias("label"))
-                .where(f"label = 1 or (digits < {LEAST_DIGITS} and at_sign = 0)")
+                .where(f"label = 1 or (digits < {LONG_DIGITS} and at_sign = 0 "
+                       "and not (digits >= 7 and (contact_word = 1 or local_groups = 1)))")
                 .withColumn("held", F.pmod(F.xxhash64("start", "end", *FEATURES), F.lit(3)) == 0))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples).persist()
     try:
@@ -211,22 +227,22 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.995, tr
 def with_spans(docs: DataFrame, redactor: Redactor | None) -> DataFrame:
     """``docs`` with ``base_spans`` and ``spans``, the base ones and those added."""
     docs = with_base_spans(docs)
-    if redactor is None:
-        return docs.withColumn("spans", F.col("base_spans"))
     kind = {name: F.lit(rank) for rank, name in enumerate(KINDS)}
 
     def rank(row: Column) -> Column:
         return (F.when(row["at_sign"] == 1, kind["email"]).when((row["dots"] == 3) & (row["groups"] == 4), kind["ip"])
                 .when((row["digits"] >= 12) & (row["plus"] == 0), kind["card"]).otherwise(kind["phone"]))
-    chosen = F.filter("proposals", lambda row: ((row["digits"] >= LEAST_DIGITS) | (row["at_sign"] == 1)) & (
-        boosted_score(redactor.trees, row) > redactor.threshold))
-    added = F.transform(chosen, lambda row: F.struct(row["start"].alias("start"), rank(row).alias("rank"),
-                                                     row["end"].alias("end")))
+    added = F.transform("local_numbers", lambda span: F.struct(
+        span["start"].alias("start"), kind["phone"].alias("rank"), span["end"].alias("end")))
+    if redactor is not None:
+        chosen = F.filter("proposals", lambda row: boosted_score(redactor.trees, row) > redactor.threshold)
+        added = F.concat(added, F.transform(chosen, lambda row: F.struct(
+            row["start"].alias("start"), rank(row).alias("rank"), row["end"].alias("end"))))
     known = F.transform("base_spans", lambda span: F.struct(span["start"], span["end"]))
     new = F.filter(added, lambda span: ~F.array_contains(F.col("base_places"), F.struct(span["start"], span["end"])))
     return (with_proposals(docs).withColumn("base_places", known)
             .withColumn("spans", F.array_sort(F.array_distinct(F.concat("base_spans", new))))
-            .drop("proposals", "base_places"))
+            .drop("proposals", "local_numbers", "base_places"))
 
 
 def of_kind(kind: str):

@@ -104,6 +104,17 @@ def test_redaction_learns_formats_and_keeps_other_text(spark):
     assert found == {1: "pay [card] by [email]", 2: "version 2.0", 3: None, 4: ""}
 
 
+def test_local_phone_numbers_are_redacted(spark):
+    # Numbers and addresses are invented.
+    docs = [(i, f"Version {i % 9}.0 of {i}, mail a{i}@b.example or card 4111111111111111 now") for i in range(300)]
+    new = frame(spark, [(1, "tel. 555-0142, 3 rooms"), (2, "Phone: 2255 0142"), (3, "call 20 people in 2019-2020"),
+                        (4, "fax 22 55 01 42."), (5, "call 2019-2020")])
+    for redactor in (personal_data.fit(frame(spark, docs)), None):
+        found = dict(personal_data.redact(new, redactor).collect())
+        assert found == {1: "tel. [phone], 3 rooms", 2: "Phone: [phone]", 3: "call 20 people in 2019-2020",
+                         4: "fax [phone].", 5: "call 2019-2020"}
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choice(["a ", "b ", "cc ", "#", "\n", "é\n", " | "]) for _ in range(rng.randint(0, 90)))
