@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import (
     chat, decontamination, importance, jaccard_join, packing, personal_data, quality_rules, repeated_text,
-    token_counts, warc_store,
+    token_counts, vector_range_join, warc_store,
 )
 
 
@@ -79,3 +79,8 @@ def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     model = importance.fit(docs, table(spark, folder, "labels"))
     return importance.classify(docs, model).drop("text")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.98."""
+    return vector_range_join.similar_vectors(table(spark, folder, "embeddings"), cosine=0.98)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
+import numpy as np
+
 
 def fold(text: str | None) -> str:
     return "".join(c.lower() if c < "\x80" else c for c in text or "")
@@ -104,3 +107,67 @@ def quality_counts(text: str | None):
     repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(8)}
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
             len(repeated))
+
+
+def prefix_trie(conversations: dict) -> list:
+    """Nodes of {conv_id: [(role, text), ...]}."""
+    nodes, children = {}, {}
+    for conv_id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            nodes.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    for key in nodes:
+        if key:
+            children.setdefault(key[:-1], []).append(key)
+
+    def leaves(key):
+        return sum(map(leaves, children.get(key, []))) or 1
+
+    def saved(key):
+        own = (len(nodes[key]) - 1) * len(key[-1][1].encode()) if key else 0
+        return own + sum(map(saved, children.get(key, [])))
+    rows = []
+    for key, members in nodes.items():
+        ends = sorted(conv_id for conv_id in members if len(conversations[conv_id]) == len(key))
+        rows.append((min(members), len(key), min(nodes[key[:-1]]) if key else None, len(members), len(children.get(key, [])),
+                     leaves(key), saved(key), hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest()))
+    return rows
+
+
+def _usable(vector) -> bool:
+    return bool(vector) and all(x is not None and math.isfinite(x) for x in vector)
+
+
+def similar_vectors(rows, cosine: float) -> list:
+    """(id, links, component) of rows (id, vector, label)."""
+    units = [np.array(vector, float) / np.linalg.norm(vector)
+             if i is not None and label is not None and _usable(vector) and any(vector) else None
+             for i, vector, label in rows]
+    links, group = [0] * len(rows), list(range(len(rows)))
+    for i, left in enumerate(units):
+        for j, right in enumerate(units[:i]):
+            if (left is not None and right is not None and rows[i][2] == rows[j][2] and len(left) == len(right)
+                    and left @ right >= cosine):
+                links[i] += 1
+                links[j] += 1
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    least = {}
+    for (i, _, _), g in zip(rows, group):
+        if i is not None:
+            least[g] = min(least.get(g, i), i)
+    return [(i, n, least.get(g)) for (i, _, _), n, g in zip(rows, links, group)]
+
+
+def hard_negatives(rows, every: int) -> list:
+    """Negatives of each row (id, vector, label) whose id is a multiple of ``every``."""
+    whole = [(i, np.floor(256 * np.array(vector, float)), label) for i, vector, label in rows
+             if i is not None and label is not None and _usable(vector)]
+    found = []
+    for anchor, query, own in whole:
+        if anchor % every:
+            continue
+        scored = [(-int(vector @ query), i, label) for i, vector, label in whole if len(vector) == len(query)]
+        for positive, i, _ in sorted(row for row in scored if row[2] == own and row[1] != anchor)[:5]:
+            window = sorted(row for row in scored if row[2] != own and -50 * positive <= -100 * row[0] <= -95 * positive)
+            found += [(anchor, i, rank + 1, row[1], -positive, -row[0]) for rank, row in enumerate(window[:3])]
+    return found
