@@ -6,9 +6,10 @@ weight: the log of how much likelier its text is as target text.
 Documents are then drawn without replacement by Gumbel top-k: each weight gets
 reproducible Gumbel noise and the largest perturbed weights win.
 
-N-grams are words, word beginnings and word pairs, each counted by its 64-bit
-hash in a table that grows with the corpus, so no two share a count.  The table
-is dealt by kind and hash range.  Documents travel in chunks: a chunk asks each
+N-grams are words, word beginnings and word pairs, each counted by its hash in a
+table that grows with the corpus.  Hashes get a bit longer whenever the corpus
+doubles, so that at any size less than one n-gram in a thousand shares another's
+count.  The table is dealt by kind and hash range.  Documents travel in chunks: a chunk asks each
 range once for the n-grams it has and gets their log ratios back, so neither the
 driver nor any task needs the whole table.
 
@@ -28,6 +29,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +41,7 @@ from millrace.llm.rows import release_shuffles
 from millrace.llm.words import (
     FOLDED_VALUES, POSITION_FACTORS, byte_array, mix, window_hashes, word_bounds, word_hashes,
 )
-from millrace.session import materialize, ship_with_tasks
+from millrace.session import discard, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 ship_with_tasks("millrace.llm.words")
@@ -48,6 +50,9 @@ KINDS = 3
 CHUNK_BYTES = 12 << 20
 RANGE_BYTES = 32 << 20
 LEAST_RANGE_BITS = 6
+SPARE_BITS = 10
+SLICES = 3
+RATIO_STEPS = 64
 BEGINNING_BYTES = 7
 PASSAGE_WORDS = 25
 EVIDENCE = 3.0
@@ -55,11 +60,12 @@ MILD = 0.5
 
 
 class ImportanceModel(NamedTuple):
-    """Table of n-gram counts in ``2 ** range_bits`` hash ranges a kind, the good
-    documents' share of all n-grams, and the readings of good documents at the
-    calibrated share of losses."""
+    """Table of n-gram counts by hashes of ``hash_bits``, in ``2 ** range_bits``
+    ranges a kind, the good documents' share of all n-grams, and the readings of
+    good documents at the calibrated share of losses."""
 
     counts: DataFrame
+    hash_bits: int
     range_bits: int
     good_share: float
     passage_cut: float = 0.0
@@ -98,9 +104,9 @@ def _unpacked_hashes(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def _ranges(kind: int, ascending: np.ndarray, range_bits: int) -> Iterator[tuple[int, slice]]:
+def _ranges(kind: int, ascending: np.ndarray, hash_bits: int, range_bits: int) -> Iterator[tuple[int, slice]]:
     """Number and place of every hash range that has n-grams of a kind."""
-    firsts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+    firsts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(hash_bits - range_bits)
     bounds = [*np.searchsorted(ascending, firsts).tolist(), len(ascending)]
     for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
         if start < end:
@@ -126,7 +132,7 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
-def _by_kind(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, list[int]]]:
+def _by_kind(texts: Iterable[str | None], hash_bits: int) -> Iterator[tuple[np.ndarray, list[int]]]:
     """All texts' n-grams of one kind after another, and how many each text has.
 
     What has been handed out is not kept, as a chunk's n-grams take much memory.
@@ -134,14 +140,14 @@ def _by_kind(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, list[int
     kinds = [[] for _ in range(KINDS)]
     for text in texts:
         for found, hashes in zip(kinds, ngrams(text)):
-            found.append(hashes)
+            found.append(hashes >> np.uint64(64 - hash_bits))
     while kinds:
         found = kinds.pop(0)
         sizes, found = [len(x) for x in found], _joined(found)
         yield found, sizes
 
 
-def _count_ngrams(labelled_good: np.ndarray, range_bits: int):
+def _count_ngrams(labelled_good: np.ndarray, hash_bits: int, range_bits: int):
     """N-gram counts of each chunk: all of its documents, and the good ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
@@ -150,13 +156,13 @@ def _count_ngrams(labelled_good: np.ndarray, range_bits: int):
                 ids = batch.column(0)
                 is_good += (np.isin(ids.fill_null(0).to_numpy(zero_copy_only=False), labelled_good)
                             & ids.is_valid().to_numpy(zero_copy_only=False)).tolist()
-            for kind, (found, sizes) in enumerate(_by_kind(text.as_py() for batch in chunk for text in batch.column(1))):
+            for kind, (found, sizes) in enumerate(_by_kind((text.as_py() for batch in chunk for text in batch.column(1)), hash_bits)):
                 good_hashes, times = np.unique(found[np.repeat(is_good, sizes)], return_counts=True)
                 hashes, raw = np.unique(found, return_counts=True)
                 good = np.zeros(len(hashes), np.int64)
                 good[np.searchsorted(hashes, good_hashes)] = times
                 rows = [(number, _packed_hashes(hashes[at]), _packed(raw[at]), _packed(good[at]))
-                        for number, at in _ranges(kind, hashes, range_bits)]
+                        for number, at in _ranges(kind, hashes, hash_bits, range_bits)]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, y) for x, y in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
@@ -189,15 +195,15 @@ def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"chunk": [uuid.uuid4().hex], "docs": [sink.getvalue().to_pybytes()]})
 
 
-def _ask(range_bits: int):
+def _ask(hash_bits: int, range_bits: int):
     """Each chunk's distinct n-grams by hash range."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, docs in zip(batch.column(0), batch.column(1)):
                 texts = pa.ipc.open_stream(docs.as_buffer()).read_all()["text"]
-                for kind, (found, _) in enumerate(_by_kind(text.as_py() for text in texts)):
+                for kind, (found, _) in enumerate(_by_kind((text.as_py() for text in texts), hash_bits)):
                     hashes = np.unique(found)
-                    rows = [(number, _packed_hashes(hashes[at])) for number, at in _ranges(kind, hashes, range_bits)]
+                    rows = [(number, _packed_hashes(hashes[at])) for number, at in _ranges(kind, hashes, hash_bits, range_bits)]
                     if rows:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([x[0] for x in rows], pa.int32()), pa.array([chunk.as_py()] * len(rows)),
@@ -206,7 +212,7 @@ def _ask(range_bits: int):
 
 
 def _answer(good_share: float):
-    """Log ratios of the n-grams that each chunk asks one hash range for."""
+    """Log ratios of the n-grams that each chunk asks one hash range for, in steps of 1 / ``RATIO_STEPS``."""
     def answer(key: tuple, asked: pa.Table, counts: pa.Table) -> pa.Table:
         known, ratios = np.zeros(0, np.uint64), np.zeros(0, np.float32)
         once = np.float32(np.log(EVIDENCE / (good_share + EVIDENCE)))
@@ -219,7 +225,8 @@ def _answer(good_share: float):
         for row in asked["hashes"]:
             hashes = _unpacked_hashes(row.as_py())
             at = np.searchsorted(known[:-1], hashes)
-            answers.append(_packed(np.where(known[at] == hashes, ratios[at], once)))
+            found = np.where(known[at] == hashes, ratios[at], once)
+            answers.append(_packed(np.rint(found * RATIO_STEPS).astype(np.int16)))
         return pa.table({"chunk": asked["chunk"], "hash_range": asked["hash_range"], "ratios": pa.array(answers, pa.binary())})
     return answer
 
@@ -241,16 +248,16 @@ def readings(words: np.ndarray, beginnings: np.ndarray, pairs: np.ndarray) -> tu
     return float(passage), float(strewn)
 
 
-def _add_readings(range_bits: int):
+def _add_readings(hash_bits: int, range_bits: int):
     def add(key: tuple, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         docs = pa.ipc.open_stream(chunk["docs"][0].as_buffer()).read_all()
         answers = answers.sort_by("hash_range")
         kinds = answers["hash_range"].to_numpy() >> range_bits
         by_text = []
-        for kind, (found, sizes) in enumerate(_by_kind(text.as_py() for text in docs["text"])):
+        for kind, (found, sizes) in enumerate(_by_kind((text.as_py() for text in docs["text"]), hash_bits)):
             _, place = np.unique(found, return_inverse=True)
-            told = [_unpacked(answers["ratios"][int(i)].as_py(), np.float32) for i in np.flatnonzero(kinds == kind)]
-            ratios = np.concatenate([np.zeros(0, np.float32), *told])[place]
+            told = [_unpacked(answers["ratios"][int(i)].as_py(), np.int16) for i in np.flatnonzero(kinds == kind)]
+            ratios = np.concatenate([np.zeros(0, np.float32), *told])[place] / np.float32(RATIO_STEPS)
             by_text.append(np.split(ratios, np.cumsum(sizes)[:-1]))
         both = np.array([readings(*x) for x in zip(*by_text)]).reshape(-1, 2)
         return (docs.append_column("passage_reading", pa.array(both[:, 0]))
@@ -259,14 +266,25 @@ def _add_readings(range_bits: int):
 
 
 def _with_readings(docs: DataFrame, model: ImportanceModel) -> DataFrame:
-    chunks = materialize(docs.mapInArrow(_pack_chunks, "chunk string, docs binary"), "text-chunks")
-    asked = chunks.mapInArrow(_ask(model.range_bits), "hash_range int, chunk string, hashes binary")
-    answers = materialize(asked.groupBy("hash_range").cogroup(model.counts.groupBy("hash_range")).applyInArrow(
-        _answer(model.good_share), "chunk string, hash_range int, ratios binary"), "ngram-ratios")
-    release_shuffles(docs.sparkSession)
+    """``docs`` with both readings.
+
+    Chunks, questions and answers are large, so all documents are dealt into
+    ``SLICES``, and each slice leaves only its result on disk.
+    """
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _add_readings(model.range_bits), f"{types}, passage_reading double, strewn_reading double")
+    found = []
+    for number in range(SLICES):
+        part = docs.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(SLICES)) == number)
+        chunks = materialize(part.mapInArrow(_pack_chunks, "chunk string, docs binary"), "text-chunks")
+        asked = chunks.mapInArrow(_ask(model.hash_bits, model.range_bits), "hash_range int, chunk string, hashes binary")
+        answers = materialize(asked.groupBy("hash_range").cogroup(model.counts.groupBy("hash_range")).applyInArrow(
+            _answer(model.good_share), "chunk string, hash_range int, ratios binary"), "ngram-ratios")
+        release_shuffles(docs.sparkSession)
+        found.append(materialize(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+            _add_readings(model.hash_bits, model.range_bits), f"{types}, passage_reading double, strewn_reading double"), "readings"))
+        discard(chunks, answers)
+        release_shuffles(docs.sparkSession)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _some(labels: DataFrame, rows: int) -> np.ndarray:
@@ -280,14 +298,15 @@ def count_ngrams(texts: DataFrame, labelled_good: np.ndarray) -> ImportanceModel
     """Count the n-grams of ``doc_id`` and ``text`` rows, without calibration."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = max(LEAST_RANGE_BITS, (size // RANGE_BYTES).bit_length())
+    hash_bits = min(64, SPARE_BITS + max(size, 1 << 20).bit_length())
     counts = materialize(
-        texts.mapInArrow(_count_ngrams(labelled_good, range_bits), "hash_range int, hashes binary, raw binary, good binary")
+        texts.mapInArrow(_count_ngrams(labelled_good, hash_bits, range_bits), "hash_range int, hashes binary, raw binary, good binary")
         .groupBy("hash_range").applyInArrow(
             _add_counts, "hash_range int, hashes binary, raw binary, good binary, all_raw long, all_good long"),
         "ngram-counts")
     release_shuffles(texts.sparkSession)
     raw, good = counts.agg(F.sum("all_raw"), F.sum("all_good")).first()
-    return ImportanceModel(counts.drop("all_raw", "all_good"), range_bits, (good or 0) / max(raw or 0, 1))
+    return ImportanceModel(counts.drop("all_raw", "all_good"), hash_bits, range_bits, (good or 0) / max(raw or 0, 1))
 
 
 def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 100_000,

@@ -17,7 +17,7 @@ of copies thus cost one comparison per member, and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 from math import exp
 
 import numpy as np
@@ -26,16 +26,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
+from millrace.llm.rows import release_shuffles
 from millrace.llm.words import byte_array, mix, window_hashes, word_hashes
-from millrace.session import materialize, ship_with_tasks
+from millrace.session import discard, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 ship_with_tasks("millrace.llm.words")
 
 SKETCH_LONGS = 4
+KEY_SLICES = 4
+
+_bands: dict[int, tuple] = {}
 
 
-@lru_cache(maxsize=64)
 def bands(percent: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Lower limits of the size bands, and (differences, segments, least n-grams)
     of the scheme for pairs whose larger set lies in each band.
@@ -45,6 +48,8 @@ def bands(percent: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     a pair also agrees in a segment with several n-grams, unless a set has
     unusually many thin segments.
     """
+    if percent in _bands:
+        return _bands[percent]
     lower, schemes = [1], []
     spare = 0.1 if percent >= 85 else 0.25
     while lower[-1] < 1 << 33:
@@ -59,7 +64,8 @@ def bands(percent: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
             term *= mean / least
             least += 1
         schemes.append((differences, segments, max(1, least - 1)))
-    return np.array(lower, np.int64), schemes
+    _bands[percent] = np.array(lower, np.int64), schemes
+    return _bands[percent]
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -130,6 +136,21 @@ def sketch_distance(left: Column, right: Column) -> Column:
     return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_LONGS)), F.lit(0))
 
 
+def may_be_similar(percent: int) -> Column:
+    """Whether the sizes and sketches of a node and an ``other_`` one allow the similarity."""
+    sizes = F.col("n_shingles") + F.col("other_n_shingles")
+    return ((F.least("n_shingles", "other_n_shingles") * 100 >= percent * F.greatest("n_shingles", "other_n_shingles"))
+            & (sketch_distance(F.col("sketch"), F.col("other_sketch")) * (100 + percent) <= sizes * (100 - percent)))
+
+
+def star_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The least node of each bucket with every other one that may be similar."""
+    least = nodes.select(*(F.col(name).alias(f"other_{name}") for name in ("node", "n_shingles", "sketch")))
+    return (members.where("node <> least").select("node", F.col("least").alias("other_node")).distinct()
+            .join(nodes, "node").join(least, "other_node").where(may_be_similar(percent))
+            .select(F.col("other_node").alias("x"), F.col("node").alias("y")))
+
+
 def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket but no component yet and whose sizes and sketches
     allow the similarity.
@@ -145,14 +166,26 @@ def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame,
     placed = materialize(placed.join(main, "key"), "bucket-members")
     others = placed.where("component <> main").select(
         "key", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "n_shingles", "sketch")))
-    sizes = F.col("n_shingles") + F.col("other_n_shingles")
-    possible = ((F.col("component") != F.col("other_component"))
-                & (F.least("n_shingles", "other_n_shingles") * 100 >= percent * F.greatest("n_shingles", "other_n_shingles"))
-                & (sketch_distance(F.col("sketch"), F.col("other_sketch")) * (100 + percent) <= sizes * (100 - percent)))
-    return (placed.join(others, ["key"]).where(possible)
+    apart = F.col("component") != F.col("other_component")
+    return (placed.join(others, ["key"]).where(apart & may_be_similar(percent))
             .select(F.least("node", "other_node").alias("x"), F.greatest("node", "other_node").alias("y")).distinct())
 
 
+def bucket_members(keyed: DataFrame) -> DataFrame:
+    """(``key``, ``node``, ``least``) of the nodes whose bucket holds another one.
+
+    ``keyed`` has each node's ``keys``.  Nearly all of them are a node's own, but only
+    a shuffle tells; keys are dealt a slice at a time, which needs a fraction of the disk.
+    """
+    found = []
+    for number in range(KEY_SLICES):
+        own = keyed.select(F.explode(F.filter("keys", lambda key: F.pmod(key, F.lit(KEY_SLICES)) == number)).alias("key"), "node")
+        shared = own.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+        found.append(materialize(own.join(shared.select("key", "least"), "key"), "bucket-nodes"))
+        release_shuffles(keyed.sparkSession)
+    return reduce(DataFrame.unionByName, found)
+
+
 def near_duplicate_groups(docs: DataFrame, gram_words: int = 5, percent: int = 80) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``) per row of ``docs``.
 
@@ -169,22 +202,26 @@ def near_duplicate_groups(docs: DataFrame, gram_words: int = 5, percent: int = 8
     same = ["set_hash", "set_check", "n_shingles"]
     filled = described.where("n_shingles > 0 and doc_id is not null")
     nodes = materialize(filled.groupBy(*same).agg(F.min("doc_id").alias("node")), "set-nodes")
-    first = filled.join(nodes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi")
-    keyed = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    members = materialize(keyed.join(shared.select("key", "least"), "key"), "bucket-nodes")
-
-    near = materialize(members.select("node").distinct(), "near-nodes")
-    sets = materialize(texts.join(near, texts["doc_id"] == near["node"], "left_semi")
-                       .mapInArrow(_gram_sets(gram_words), "node bigint, grams array<bigint>"), "near-sets")
-    stars = members.where("node <> least").select(F.col("least").alias("x"), F.col("node").alias("y")).distinct()
-    links = materialize(similar(stars, sets, percent), "links")
-    components = connected_components(links)
-    own = first.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
-    more = similar(remaining_pairs(members, components, own, percent), sets, percent)
-    components = connected_components(links.union(more))
+    first = filled.join(nodes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
+    own = materialize(first.select("node", "n_shingles", "sketch"), "node-sketches")
+    rows = materialize(described.select("doc_id", *same), "set-hashes")
+    members = bucket_members(first.select("keys", "node"))
+    discard(described)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs, "pairs")
+        met = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
+        sets = materialize(texts.join(met, texts["doc_id"] == met["node"], "left_semi")
+                           .mapInArrow(_gram_sets(gram_words), "node bigint, grams array<bigint>"), "gram-sets")
+        links = materialize(similar(pairs, sets, percent), "links")
+        discard(sets)
+        release_shuffles(docs.sparkSession)
+        return links
+
+    links = linked(star_pairs(members, own, percent))
+    components = connected_components(links.union(linked(remaining_pairs(members, connected_components(links), own, percent))))
 
     named = (nodes.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component")))
-    return (described.join(named, same, "left")
+    return (rows.join(named, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
                     .alias("component_id")))

@@ -45,6 +45,7 @@ ship_with_tasks("millrace.llm.words")
 LENGTH = 50
 SHORT = 20
 HALF = LENGTH // 2
+GROUP_BYTES = 8 << 20
 MIDDLE = (LENGTH + SHORT) // 2
 PER_WINDOW = LENGTH - SHORT + 1
 PLACE_BITS = np.uint64(20)
@@ -220,7 +221,9 @@ def repeated_spans(docs: DataFrame, groups: int | None = None) -> DataFrame:
     texts = (with_row_key(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
              .where(f"doc_id is not null and octet_length(text) >= {LENGTH}")
              .select("doc_id", F.col("row_check").cast("bigint").alias("row_check"), "text"))
-    groups = groups or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if groups is None:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        groups = max(size // GROUP_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spans = settled_runs(texts, groups)
     release_shuffles(docs.sparkSession)
     edges = edge_strings(texts, spans, groups)

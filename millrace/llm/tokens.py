@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache, partial
+from functools import partial
 
 import tiktoken
 
@@ -30,12 +30,23 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
+class PerProcess(dict):
+    """A cache that stays behind when functions are sent to tasks."""
+
+    def __reduce__(self):
+        return PerProcess, ()
+
+
+_encoders = PerProcess()
+
+
 def encoder(vocabulary: str) -> tiktoken.Encoding:
     """Encoder of a byte-level BPE vocabulary in JSON; ids are merge ranks.
 
     The vocabulary's added tokens part a text and have ids of their own.
     """
+    if vocabulary in _encoders:
+        return _encoders[vocabulary]
     with open(vocabulary, encoding="utf-8") as file:
         spec = json.load(file)
     special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
@@ -44,8 +55,9 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     symbols = _byte_of_symbol()
     ranks = {bytes(symbols[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT_PATTERN,
-                             mergeable_ranks=ranks, special_tokens=special)
+    _encoders[vocabulary] = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT_PATTERN,
+                                              mergeable_ranks=ranks, special_tokens=special)
+    return _encoders[vocabulary]
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> list[str]:

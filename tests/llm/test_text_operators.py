@@ -5,11 +5,15 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 
 import plain
 import pytest
 import tokenizers
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from millrace.llm import (
@@ -197,3 +201,33 @@ def test_empty_tables(spark):
     assert quality_rules.judge(none).count() == 0
     assert personal_data.fit(none) is None
     assert token_counts.count_edited(none).count() == 0
+
+
+SHIPPED = """
+import pickle, sys
+import pandas as pd, pyarrow as pa
+try:
+    import millrace
+    sys.exit("the package can be imported")
+except ModuleNotFoundError:
+    pass
+text = "made up words for a test"
+shingles, pieces, counts = pickle.load(open(sys.argv[1], "rb"))
+batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+assert next(shingles(iter([batch])))["n_shingles"].to_pylist() == [4]
+for function in (pieces, counts):
+    assert len(next(function(iter([pd.DataFrame({"doc_id": ["1"], "text": [text]})])))) == 1
+"""
+
+
+def test_tasks_run_without_the_package(tmp_path):
+    vocabulary = tokens.default_vocabulary()
+    tokens.encode("fills the cache", vocabulary)
+    functions = (jaccard_join._describe(3, 90), packing._cut(vocabulary, 1024, 2, False),
+                 token_counts._count_edited(vocabulary, token_counts.repeated_line_edits))
+    file = tmp_path / "functions"
+    file.write_bytes(cloudpickle.dumps(functions))
+    assert len(cloudpickle.dumps(functions[1])) < 100_000
+    found = subprocess.run([sys.executable, "-c", SHIPPED, str(file)], cwd=tmp_path, capture_output=True, text=True,
+                           env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"})
+    assert found.returncode == 0, found.stderr
