@@ -7,11 +7,14 @@ import re
 import sys
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -52,8 +55,23 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     columnar, so later readers prune columns and push filters into it.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned in this process.
+
+    For large intermediates whose readers have all been written themselves, so
+    that a job of many steps needs no disk for finished ones.
+    """
+    for table in tables:
+        path = _written.pop(table)
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
