@@ -7,12 +7,11 @@ Each function takes ``(spark, root)`` where ``root`` holds
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.maintenance import compare_tables
 from millrace.plans import orders as O
+from millrace.plans.saved_queries import run_requests
 from millrace.session import run_folder
 from millrace.sources.tables import read_table
 
@@ -49,40 +48,10 @@ def order_upsert_audit(spark: SparkSession, root: str) -> DataFrame:
     return O.upsert_audit(_book(spark, root), _files(spark, root))
 
 
-# Stored order queries, by name.  Parameters are bound by Spark.
-SAVED_ORDER_QUERIES = {
-    "orders_since": ("SELECT order_id, customer_id, order_date, total_amount FROM order_book "
-                     "WHERE order_date >= :since"),
-    "lines_per_file": ("SELECT file_path, count(*) AS n_lines FROM order_files "
-                       "GROUP BY file_path"),
-    "table_rows": "SELECT count(*) AS n_rows FROM IDENTIFIER(:table_name)",
-    "amounts_as_integers": "SELECT CAST(line AS INT) AS amount FROM order_files",
-}
-
-# Requests the runner serves: a good query, a table-parameter query, a
-# request without a name, an unknown name and a query that fails at run time.
-SAVED_QUERY_REQUESTS = [
-    ("orders_since", {"since": dt.date(2024, 1, 1)}),
-    ("lines_per_file", {}),
-    ("table_rows", {"table_name": "order_book"}),
-    (None, {}),
-    ("no_such_query", {}),
-    ("amounts_as_integers", {}),
-]
-
-
 def saved_query_runner(spark: SparkSession, root: str) -> DataFrame:
     """Run each stored-query request over the order tables and report its
     outcome: status, rows returned and message."""
-    from millrace.plans.saved_queries import run_saved_query
-
     _files(spark, root).createOrReplaceTempView("order_files")
     _book(spark, root).createOrReplaceTempView("order_book")
-    out = run_folder(spark, "saved-queries")
-    outcomes = []
-    for i, (name, args) in enumerate(SAVED_QUERY_REQUESTS):
-        res = run_saved_query(spark, SAVED_ORDER_QUERIES, name, args, f"{out}/{i}")
-        rows = res.result.count() if res.result is not None else None
-        outcomes.append((i, name, res.status, rows, res.message))
-    return spark.createDataFrame(
-        outcomes, "request INT, query_name STRING, status STRING, row_count BIGINT, message STRING")
+    return run_requests(spark, read_table(spark, root, "saved_queries"), read_table(spark, root, "query_requests"),
+                        run_folder(spark, "saved-queries"))

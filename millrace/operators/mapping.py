@@ -11,7 +11,8 @@ mapping row changes the output with no code change.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 PLACEHOLDER = "source_column"
 
+#: Quoted text of a rule, which stays as it is, or a word that is replaced.
+RULE_PARTS = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|\bcast\s*(?=\()|\bsource_column\b""", re.IGNORECASE | re.DOTALL)
+
 
 class ColumnMapping(NamedTuple):
     mapping_id: int
@@ -43,16 +47,15 @@ def active_mappings(mappings: DataFrame, table: str, columns: Sequence[str] | No
 
 
 def rule_expression(m: ColumnMapping) -> Column:
-    """The mapping's rule with the placeholder bound to its source column.
-
-    Casts inside the rule give NULL for text that does not convert, like the
-    conversion of its result.
-    """
+    """The mapping's rule with the placeholder bound to its source column."""
     source = f"`{m.source_column.replace('`', '``')}`"
     if m.transformation_rule is None:
         return F.col(m.source_column)
-    rule = re.sub(r"(?i)\bcast\s*\(", "try_cast(", m.transformation_rule)
-    return F.expr(re.sub(rf"\b{PLACEHOLDER}\b", lambda _: source, rule))
+
+    def bound(part: re.Match) -> str:
+        word = part[0].strip().lower()
+        return "try_cast" if word == "cast" else source if word == PLACEHOLDER else part[0]
+    return F.expr(RULE_PARTS.sub(bound, m.transformation_rule))
 
 
 def mapped_column(m: ColumnMapping) -> Column:
@@ -60,9 +63,36 @@ def mapped_column(m: ColumnMapping) -> Column:
     return rule_expression(m).try_cast(m.target_data_type).alias(m.target_column)
 
 
+@contextmanager
+def errors_give_null(spark: SparkSession) -> Iterator[None]:
+    """Plan expressions so that a value they cannot handle gives NULL instead of an error.
+
+    Spark fixes this when it analyses a plan, so the setting holds for what is
+    built inside the block, whenever that runs.
+    """
+    name = "spark.sql.ansi.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def select_mapped(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df.select`` for columns with mapping rules.
+
+    Whatever a rule does with a value that does not convert (``cast``, ``::``,
+    ``int()``, ``to_date``, arithmetic), the result is NULL.  One exception: a number
+    too large for the type it is converted to gives NULL with ``cast`` only.
+    """
+    with errors_give_null(df.sparkSession):
+        return df.select(*columns)
+
+
 def apply_mappings(df: DataFrame, mappings: Sequence[ColumnMapping]) -> DataFrame:
     """Exactly the mapped target columns, in mapping order."""
-    return df.select(*[mapped_column(m) for m in mappings])
+    return select_mapped(df, *[mapped_column(m) for m in mappings])
 
 
 def conversion_failures(mappings: Sequence[ColumnMapping]) -> Column:

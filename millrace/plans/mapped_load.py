@@ -30,8 +30,8 @@ def run_mapped_load(spark: SparkSession, source: DataFrame, mappings: DataFrame,
     gaps = M.mapping_gaps(spark, mappings, {table: required.get(table, [])}, {table: source})
     gaps.write.mode("overwrite").parquet(f"{out}/gaps")
     active = M.active_mappings(mappings, table, source.columns)
-    marked = materialize(source.select(
-        *[M.mapped_column(m) for m in active],
+    marked = materialize(M.select_mapped(
+        source, *[M.mapped_column(m) for m in active],
         M.conversion_failures(active).alias("_failures"),
         F.to_json(F.struct(*[F.col(c) for c in source.columns])).alias("_source_row")))
     (marked.where(F.size("_failures") > 0)

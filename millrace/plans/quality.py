@@ -48,16 +48,13 @@ def domain_probe(spark: SparkSession, specs: DataFrame,
         items = Q.value_items(r["valid_values"])
         if r["column_name"] not in types or not items:
             continue
-        # An item that does not convert cannot occur; the others still can.
-        typed = [value for item in items for value in Q.typed_items([item], types[r["column_name"]]) or []]
         pid = f"p{r['spec_id']}_{r['position']}"
         meta.append((r["spec_id"], r["position"], r["column_name"], r["table_name"], pid))
-        if typed:
-            planned.setdefault(r["table_name"], []).append((pid, r["column_name"], typed))
-    found: dict[str, bool] = {}
+        planned.setdefault(r["table_name"], []).append((pid, r["column_name"], items))
+    found = {}
     for name, probes in planned.items():
-        found.update(Q.probe_any_match(tables[name], probes))
-    rows = [(s, p, c, found.get(pid, False)) for s, p, c, _, pid in meta]
+        found.update(Q.probe_values(tables[name], probes))
+    rows = [(s, p, c, found[pid][1]) for s, p, c, _, pid in meta]
     return spark.createDataFrame(
         rows, "spec_id BIGINT, position INT, column_name STRING, any_match BOOLEAN")
 
@@ -96,17 +93,18 @@ def contract_check(spark: SparkSession, specs: DataFrame,
         if not items:
             out.append((*base, CONTRACT_MESSAGES["no_values"]))
             continue
-        typed = Q.typed_items(items, types[col])
-        if typed is None:
-            out.append((*base, CONTRACT_MESSAGES["not_castable"]))
-            continue
         pid = f"p{r['spec_id']}_{r['position']}"
-        planned.setdefault(r["table_name"], []).append((pid, col, typed))
+        planned.setdefault(r["table_name"], []).append((pid, col, items))
         pending.append((base, pid))
-    found: dict[str, bool] = {}
+    found = {}
     for name, probes in planned.items():
-        found.update(Q.probe_any_match(tables[name], probes))
-    out += [(*base, CONTRACT_MESSAGES["values"]) for base, pid in pending if not found[pid]]
+        found.update(Q.probe_values(tables[name], probes))
+    for base, pid in pending:
+        all_convert, any_match = found[pid]
+        if not all_convert:
+            out.append((*base, CONTRACT_MESSAGES["not_castable"]))
+        elif not any_match:
+            out.append((*base, CONTRACT_MESSAGES["values"]))
     return spark.createDataFrame(
         [(s, c, e, v, False, m) for s, c, e, v, m in out],
         "spec_id BIGINT, column_name STRING, expected_type STRING, provided_values STRING, "

@@ -71,9 +71,31 @@ def test_separator_is_plain_text(spark):
     assert parse_csv_lines(lines, [("a", "int"), ("b", "string")], sep="|").first().b == "x"
 
 
-def test_no_listed_value_fits_a_nested_column(spark):
-    nested = spark.range(1).select(F.array("id").alias("a")).schema["a"].dataType
-    assert quality.typed_items(["1"], nested) is None
+def test_any_text_may_be_listed_as_a_value(spark):
+    table = spark.range(3).select(
+        F.array("id").alias("nested"), F.col("id").cast("decimal(10,2)").alias("amount"), F.col("id").cast("int").alias("n"),
+        F.expr("date_add(date'2024-01-01', int(id))").alias("day"), (F.col("id") == 1).alias("flag"), F.lit("a").alias("odd.name"))
+    probes = [("nested", "nested", ["1"]), ("nan", "amount", ["NaN", "2"]), ("huge", "amount", ["1e999999"]), ("same", "amount", ["2.0"]),
+              ("long", "n", ["12345678901234567890123"]), ("text", "n", ["x"]), ("day", "day", ["2024-01-03"]),
+              ("flag", "flag", ["TRUE"]), ("many", "n", [str(i) for i in range(2, 20_000)]), ("dotted", "odd.name", ["b"])]
+    assert quality.probe_values(table, probes) == {
+        "nested": (False, False), "nan": (False, True), "huge": (False, False), "same": (True, True), "long": (False, False),
+        "text": (False, False), "day": (True, True), "flag": (True, True), "many": (True, True), "dotted": (True, False)}
+    assert quality.probe_values(table.where("false"), probes[-2:]) == {"many": (True, False), "dotted": (True, False)}
+
+
+@pytest.mark.parametrize("rule, kind, found", [
+    ("to_date(source_column, 'yyyyMMdd')", "date", [dt.date(2024, 1, 31), None, None]),
+    ("source_column::int", "int", [20240131, None, None]),
+    ("int(source_column)", "int", [20240131, None, None]),
+    ("CAST (source_column as int) + 1", "int", [20240132, None, None]),
+    ("concat('cast(', source_column)", "string", ["cast(20240131", "cast(bad", None]),
+    ("concat('its source_column ', \"source_column\")", "string", ["its source_column source_column"] * 3)])
+def test_rules_give_null_for_bad_values(spark, rule, kind, found):
+    rows = spark.createDataFrame([("20240131",), ("bad",), (None,)], "x string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    assert [row.y for row in apply_mappings(rows, [ColumnMapping(1, "x", "y", kind, rule)]).collect()] == found
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
 
 
 def test_hidden_names_are_listed_and_never_skipped_in_silence(spark, tmp_path):
