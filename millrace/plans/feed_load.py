@@ -30,9 +30,9 @@ from millrace.functions.paths import (
     base_name, folder, parse_delivery_name, route_delivery, staged_name,
 )
 from millrace.operators.maintenance import backfill_column
-from millrace.session import materialize
+from millrace.session import materialize, run_together
 from millrace.sources.feed import (
-    TYPED_COLUMNS, deliveries, fault_rows, missing_field_count, parse_records, record_key,
+    TRADE_REPORT_FIELDS, TYPED_COLUMNS, deliveries, fault_rows, missing_field_count, parse_records, record_key,
 )
 from millrace.sources.files import binary_files, read_compressed_lines, relative_path
 from millrace.sources.tables import write_table
@@ -287,17 +287,23 @@ def _read_if_exists(spark, path: str) -> DataFrame | None:
         return None
 
 
+STORED_TYPES = {"text": "string", "timestamp": "timestamp_ntz", "decimal": "decimal(38,2)"}
+STATE_SCHEMAS = {
+    "records": ", ".join([
+        "file_path string, line_no bigint",
+        *(f"{field.column} {STORED_TYPES.get(field.kind, field.kind)}" for field in TRADE_REPORT_FIELDS),
+        "asset_class string, record_key string"]),
+    "pointers": "asset_class string, file_date date, submitter_id string, file_path string, landed_at timestamp_ntz",
+}
+
+
 def read_state(spark, state: str, name: str) -> DataFrame:
     """The loaded ``records`` or slice ``pointers`` of a state folder.
 
     Their schema is declared, so a batch that loaded no record reads as empty, and
     batch ids and asset classes stay text whatever they look like.
     """
-    catalog, parsed = parse_feed(spark.createDataFrame([], LINE_SCHEMA))
-    catalog = with_applicability(catalog, parsed)
-    rows = (final_target(parsed, catalog) if name == "records"
-            else last_delivery_per_slice(catalog).select(*SLICE, "file_path", "landed_at"))
-    return spark.read.schema(rows.schema.add("batch", "string")).parquet(f"{state}/{name}")
+    return spark.read.schema(f"{STATE_SCHEMAS[name]}, batch string").parquet(f"{state}/{name}")
 
 
 def current_target(spark, state: str) -> DataFrame:
@@ -351,33 +357,28 @@ def run_feed_load(spark, lines: DataFrame, state: str, batch_id: str | int | Non
     part = f"batch={batch}"
     catalog, parsed = parse_and_check(lines, max_errors, prefix)
 
-    (catalog.where("matched")
-     .select("file_path", "asset_class", "submitter_id", "file_date", "target_table",
-             "staged_name", "staged_path", "archive_path")
-     .write.mode("overwrite").parquet(f"{state}/routes/{part}"))
-    file_audit(catalog).write.mode("overwrite").parquet(f"{state}/file_audit/{part}")
-    load_errors(parsed).write.mode("overwrite").parquet(f"{state}/load_errors/{part}")
-    rejected_rows(parsed).write.mode("overwrite").parquet(f"{state}/rejects/{part}")
-
-    last = last_delivery_per_slice(catalog)
-    # One folder per asset class: the per-asset-class target tables.
-    (loaded_records(parsed)
-     .join(catalog.where("applicable").select("file_path", "asset_class"), "file_path")
-     .select(*TYPED_COLUMNS, "asset_class", record_key().alias("record_key"))
-     .write.mode("overwrite").partitionBy("asset_class").parquet(f"{state}/records/{part}"))
-    (last.select(*SLICE, "file_path", "landed_at")
-     .write.mode("overwrite").parquet(f"{state}/pointers/{part}"))
+    def write(name: str, rows: DataFrame, *folders: str):
+        return lambda: rows.write.mode("overwrite").partitionBy(*folders).parquet(f"{state}/{name}/{part}")
 
+    routes = catalog.where("matched").select(
+        "file_path", "asset_class", "submitter_id", "file_date", "target_table", "staged_name", "staged_path", "archive_path")
+    records = (loaded_records(parsed)
+               .join(catalog.where("applicable").select("file_path", "asset_class"), "file_path")
+               .select(*TYPED_COLUMNS, "asset_class", record_key().alias("record_key")))
+    pointers = last_delivery_per_slice(catalog).select(*SLICE, "file_path", "landed_at")
     added = product_dimension(parsed, catalog)
     known = _read_if_exists(spark, f"{state}/product_dimension")
     if known is not None:
         known_upis = known.where(F.col("batch").cast("string") != batch).select("upi") \
             .where(F.col("upi").isNotNull()).distinct()
         added = added.join(known_upis, "upi", "left_anti")
-    added.write.mode("overwrite").parquet(f"{state}/product_dimension/{part}")
+    # One folder per asset class: the per-asset-class target tables.
+    run_together(spark, write("records", records, "asset_class"), write("routes", routes), write("file_audit", file_audit(catalog)),
+                 write("load_errors", load_errors(parsed)), write("rejects", rejected_rows(parsed)),
+                 write("outcomes", load_outcomes(catalog, parsed)), write("product_dimension", added))
+    # The pointers make a batch count, so they come after its records.
     written = read_state(spark, state, "records").where(F.col("batch") == batch)
-    count_reconcile(catalog, written).write.mode("overwrite").parquet(f"{state}/counts/{part}")
-    load_outcomes(catalog, parsed).write.mode("overwrite").parquet(f"{state}/outcomes/{part}")
+    run_together(spark, write("pointers", pointers), write("counts", count_reconcile(catalog, written)))
     catalog.unpersist()
     read = spark.read
     return FeedLoadRun(current_target(spark, state),

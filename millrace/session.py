@@ -7,9 +7,11 @@ import re
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakKeyDictionary
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +76,13 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Start independent Spark actions at once, so that small ones do not wait for
+    each other's last task; the first error is raised when all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(lambda action: action()), actions))
+
+
 def at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 

@@ -116,3 +116,12 @@ def test_one_named_csv_file_per_key(spark, tmp_path):
     assert {path.name for path in out.iterdir() if path.suffix == ".csv"} == {"x.csv", "_y.csv"}
     assert (out / "_y.csv").read_text() == "name\nb\n"
     assert sorted(pd.read_csv(out / "x.csv")["name"]) == ["a", "two\nlines"]
+
+
+def test_declared_state_schemas_fit_what_is_written(spark):
+    catalog, parsed = feed_load.parse_feed(spark.createDataFrame([], feed_load.LINE_SCHEMA))
+    catalog = feed_load.with_applicability(catalog, parsed)
+    pointers = feed_load.last_delivery_per_slice(catalog).select(*feed_load.SLICE, "file_path", "landed_at")
+    for name, rows in {"records": feed_load.final_target(parsed, catalog), "pointers": pointers}.items():
+        declared = spark.createDataFrame([], feed_load.STATE_SCHEMAS[name]).schema
+        assert declared.simpleString() == rows.schema.simpleString()
