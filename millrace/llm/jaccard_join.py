@@ -123,6 +123,21 @@ def _gram_sets(gram_words: int):
     return run
 
 
+def similar_so_far(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that a quarter of their n-grams does not rule out.
+
+    Sets differ in at least as many n-grams as such parts of them.  Unrelated sets,
+    which the short sketches of long texts cannot tell apart, part here already.
+    """
+    part = F.filter("grams", lambda gram: gram % 4 == 0)
+    left, right = (sets.select(F.col("node").alias(side), F.size("grams").alias(f"{side}_size"), part.alias(f"{side}_part"))
+                   for side in "xy")
+    differing = F.size("x_part") + F.size("y_part") - 2 * F.size(F.array_intersect("x_part", "y_part"))
+    return (pairs.join(left, "x").join(right, "y")
+            .where(differing.cast("bigint") * (100 + percent) <= (F.col("x_size") + F.col("y_size")).cast("bigint") * (100 - percent))
+            .select("x", "y"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``x``, ``y``) whose sets have at least ``percent`` % in common."""
     left, right = (sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")) for side in "xy")
@@ -203,17 +218,22 @@ def near_duplicate_groups(docs: DataFrame, gram_words: int = 5, percent: int = 8
     filled = described.where("n_shingles > 0 and doc_id is not null")
     nodes = materialize(filled.groupBy(*same).agg(F.min("doc_id").alias("node")), "set-nodes")
     first = filled.join(nodes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
-    own = materialize(first.select("node", "n_shingles", "sketch"), "node-sketches")
+    keyed = materialize(first.select("node", "n_shingles", "sketch", "keys"), "node-keys")
     rows = materialize(described.select("doc_id", *same), "set-hashes")
-    members = bucket_members(first.select("keys", "node"))
     discard(described)
+    release_shuffles(docs.sparkSession)
+    members = bucket_members(keyed)
+    own = materialize(keyed.select("node", "n_shingles", "sketch"), "node-sketches")
+    discard(keyed)
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "pairs")
         met = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
         sets = materialize(texts.join(met, texts["doc_id"] == met["node"], "left_semi")
                            .mapInArrow(_gram_sets(gram_words), "node bigint, grams array<bigint>"), "gram-sets")
-        links = materialize(similar(pairs, sets, percent), "links")
+        left = materialize(similar_so_far(pairs, sets, percent), "pairs")
+        release_shuffles(docs.sparkSession)
+        links = materialize(similar(left, sets, percent), "links")
         discard(sets)
         release_shuffles(docs.sparkSession)
         return links
