@@ -11,7 +11,8 @@ A segment is a sparse stretch of the sketch, held as the XOR of its n-grams' cod
 Documents with equal sets are one node.  Within a segment's bucket, every member is
 first compared with the least one; only pairs that this leaves in different
 components are looked at further, if their short sketches allow it.  Large groups
-of copies thus cost one comparison per member, and no link is lost.
+of copies thus cost one comparison per member, and no link is lost.  Before sets are
+compared, long sketches, with about a bit per n-gram, rule out unrelated long texts.
 """
 
 from __future__ import annotations
@@ -114,15 +115,45 @@ def _describe(gram_words: int, percent: int):
     return run
 
 
+def long_sketch(grams: np.ndarray) -> np.ndarray:
+    """Parity sketch with one to two bits per n-gram, 256 at least, as 64-bit numbers.
+
+    The number of bits is a power of two, so halves laid over each other are the
+    sketch of half the length.
+    """
+    bits = max(256, 1 << len(grams).bit_length())
+    places = (mix(grams + np.uint64(0x5851F42D4C957F2D)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _gram_sets(gram_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(window_hashes(word_hashes(byte_array(text.as_py())), gram_words)).view(np.int64)
-                    for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "grams"])
+            sets = [np.unique(window_hashes(word_hashes(byte_array(text.as_py())), gram_words)) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(grams) for grams in sets], pa.int64()),
+                 pa.array([long_sketch(grams) for grams in sets], pa.list_(pa.int64())),
+                 pa.array([grams.view(np.int64) for grams in sets], pa.list_(pa.int64()))],
+                ["node", "n_grams", "long_sketch", "grams"])
     return run
 
 
+def long_sketches_allow(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose long sketches differ in no more bits than similar sets can."""
+    left, right = (sets.select(F.col("node").alias(side), F.col("n_grams").alias(f"{side}_size"),
+                               F.col("long_sketch").alias(f"{side}_sketch")) for side in "xy")
+    shorter = F.least(F.size("x_sketch"), F.size("y_sketch"))
+
+    def folded(sketch: str) -> Column:
+        halves = F.slice(sketch, F.lit(1), shorter), F.slice(sketch, shorter + 1, shorter)
+        return F.when(F.size(sketch) > shorter, F.zip_with(*halves, lambda one, other: one.bitwiseXOR(other))).otherwise(F.col(sketch))
+    differing = F.aggregate(F.zip_with(folded("x_sketch"), folded("y_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, bits: total + bits)
+    return (pairs.join(left, "x").join(right, "y")
+            .where(differing.cast("bigint") * (100 + percent) <= (F.col("x_size") + F.col("y_size")) * (100 - percent))
+            .select("x", "y"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``x``, ``y``) whose sets have at least ``percent`` % in common."""
     left, right = (sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")) for side in "xy")
@@ -215,8 +246,11 @@ def near_duplicate_groups(docs: DataFrame, gram_words: int = 5, percent: int = 8
         pairs = materialize(pairs, "pairs")
         met = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
         sets = materialize(texts.join(met, texts["doc_id"] == met["node"], "left_semi")
-                           .mapInArrow(_gram_sets(gram_words), "node bigint, grams array<bigint>"), "gram-sets")
-        links = materialize(similar(pairs, sets, percent), "links")
+                           .mapInArrow(_gram_sets(gram_words), "node bigint, n_grams bigint, long_sketch array<bigint>, "
+                                       "grams array<bigint>"), "gram-sets")
+        likely = materialize(long_sketches_allow(pairs, sets, percent), "likely-pairs")
+        release_shuffles(docs.sparkSession)
+        links = materialize(similar(likely, sets, percent), "links")
         discard(sets)
         release_shuffles(docs.sparkSession)
         return links

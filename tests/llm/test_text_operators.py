@@ -10,6 +10,7 @@ import random
 import subprocess
 import sys
 
+import numpy as np
 import plain
 import pytest
 import tokenizers
@@ -231,3 +232,17 @@ def test_tasks_run_without_the_package(tmp_path):
     found = subprocess.run([sys.executable, "-c", SHIPPED, str(file)], cwd=tmp_path, capture_output=True, text=True,
                            env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"})
     assert found.returncode == 0, found.stderr
+
+
+def test_long_sketches_part_unrelated_long_texts_and_keep_similar_ones(spark):
+    numbers = np.random.default_rng(5)
+    base = numbers.integers(0, 2**63, 3_000, dtype=np.uint64)
+    near = np.concatenate([base[:2_700], numbers.integers(0, 2**63, 300, dtype=np.uint64)])
+    shorter, unrelated = base[:2_000], numbers.integers(0, 2**63, 2_900, dtype=np.uint64)
+    sets = spark.createDataFrame(
+        [(node, len(grams), jaccard_join.long_sketch(grams).tolist()) for node, grams in enumerate([base, near, shorter, unrelated])],
+        "node bigint, n_grams bigint, long_sketch array<bigint>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (2, 3)], "x bigint, y bigint")
+    found = {tuple(row) for row in jaccard_join.long_sketches_allow(pairs, sets, 80).collect()}
+    assert found == {(0, 1)}
+    assert {tuple(row) for row in jaccard_join.long_sketches_allow(pairs, sets, 66).collect()} >= {(0, 1), (0, 2)}
