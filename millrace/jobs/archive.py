@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import literal_calendar
 from millrace.operators.dedup import business_key, duplicate_positions, group_sizes, key_hash
 from millrace.operators.rankings import market_shares
-from millrace.plans.archive_dedup import DedupRun, remove_duplicates, run_dedup
+from millrace.plans.archive_dedup import (
+    DedupRun, dedup_stored_months, remove_duplicates, run_dedup, store_by_month,
+)
 from millrace.session import run_folder
 from millrace.sources.tables import read_table
 
@@ -61,6 +63,16 @@ def archive_dedup_collated(spark: SparkSession, root: str) -> DataFrame:
     return _monthly_run(spark, root, collated=True).table
 
 
+def archive_dedup_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The archive stored by month and de-duplicated in place: only months that lose
+    rows are written again."""
+    archive = _archive(spark, root)
+    folder = run_folder(spark, "archive-by-month")
+    store_by_month(archive, f"{folder}/table", "report_date")
+    return dedup_stored_months(spark, f"{folder}/table", archive.schema, folder, "report_date", *MONTH_RANGE,
+                               RUN_CLOCK, "monthly-dedup").table
+
+
 def archive_dedup_daily_range(spark: SparkSession, root: str) -> DataFrame:
     """Day-grain de-duplication of a mid-month range, summarised per day."""
     archive = _archive(spark, root)

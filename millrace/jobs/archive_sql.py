@@ -41,6 +41,8 @@ UNION ALL
 SELECT {_COLS} FROM r WHERE rn = 1
 """
 
+ARCHIVE_DEDUP_BY_MONTH = ARCHIVE_DEDUP
+
 ARCHIVE_DELETION_LOG = _dedup(_KEY, "2023-01-01", "2025-06-30") + f"""
 SELECT {_COLS}, TIMESTAMP '2025-07-01 00:00:00' AS deleted_at FROM r WHERE rn > 1
 """

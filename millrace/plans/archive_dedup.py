@@ -12,26 +12,36 @@ converge: the deletion log first, the new table version next, and the
 per-period run log last.  A failure writes a failed run-log row per period
 with the error message and re-raises.  Readers can observe a run between the
 first and last write; there is no cross-table transaction.
+
+:func:`dedup_stored_months` does the same to an archive stored by month, in place:
+it reads the months of the range only and rewrites those that lose rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from millrace.functions.dates import literal_calendar, month_end, ntz_literal, widen_range
 from millrace.operators.dedup import business_key, keep_latest, superseded_ids
+from millrace.operators.maintenance import stamp_audit
 from millrace.session import materialize
+from millrace.sources.tables import write_table
 
 RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
                   "execution_start TIMESTAMP_NTZ, execution_end TIMESTAMP_NTZ, status STRING, "
                   "duplicates_found INT, error_message STRING")
 
 
+STORED_MONTH = "stored_month"
+
+
 class DedupResult(NamedTuple):
     survivors: DataFrame
     removed: DataFrame
@@ -103,6 +113,19 @@ def period_run_log(spark: SparkSession, removed: DataFrame, date_col: str,
                     F.lit(error).cast("string").alias("error_message")))
 
 
+@contextmanager
+def failures_logged(spark: SparkSession, schema: StructType, folder: str, date_col: str, start: dt.date,
+                    end: dt.date, grain: str, clock: dt.datetime) -> Iterator[None]:
+    """Write a failed run-log row per period when the enclosed run raises, and raise again."""
+    try:
+        yield
+    except Exception as exc:
+        failed = period_run_log(spark, spark.createDataFrame([], schema), date_col, start, end, grain, clock,
+                                max(clock, dt.datetime.now()), "Failed", str(exc))
+        failed.write.mode("append").parquet(f"{folder}/run_log")
+        raise
+
+
 def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: str,
               start: dt.date, end: dt.date, grain: str, clock: dt.datetime,
               ignore_case_and_trailing_blanks: bool = False) -> DedupRun:
@@ -111,7 +134,7 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
     ``folder`` receives ``deletion_log``, ``table`` (the new table version,
     never the path ``archive`` was read from) and ``run_log``.
     """
-    try:
+    with failures_logged(spark, archive.schema, folder, date_col, start, end, grain, clock):
         # Only the removed ids are stored in between: both writes look them up.
         inside = archive.where(in_range(date_col, *widen_range(start, end, grain)))
         gone = materialize(superseded_ids(inside, business_key(archive), "id", ignore_case_and_trailing_blanks),
@@ -125,12 +148,55 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
         run_log = period_run_log(spark, log, date_col, start, end, grain, clock,
                                  max(clock, dt.datetime.now()))
         run_log.write.mode("overwrite").parquet(f"{folder}/run_log")
-    except Exception as exc:
-        failed = period_run_log(spark, spark.createDataFrame([], archive.schema), date_col,
-                                start, end, grain, clock, max(clock, dt.datetime.now()),
-                                "Failed", str(exc))
-        failed.write.mode("append").parquet(f"{folder}/run_log")
-        raise
     return DedupRun(spark.read.parquet(f"{folder}/table"),
                     spark.read.parquet(f"{folder}/deletion_log"),
                     spark.read.parquet(f"{folder}/run_log"))
+
+
+def month_number(date: Column) -> Column:
+    """2024-03-15 as 202403; 0 without a date."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+
+
+def store_by_month(archive: DataFrame, path: str, date_col: str) -> None:
+    """Store ``archive`` at ``path`` with a folder per month; large months get several files."""
+    write_table(archive.withColumn(STORED_MONTH, month_number(F.col(date_col))).hint("rebalance", STORED_MONTH),
+                path, "overwrite", [STORED_MONTH])
+
+
+def read_stored_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The archive at ``path`` with its month column; the declared ``schema`` lets an
+    empty archive be read as well."""
+    return spark.read.schema(StructType([*schema.fields, StructField(STORED_MONTH, IntegerType())])).parquet(path)
+
+
+def dedup_stored_months(spark: SparkSession, path: str, schema: StructType, folder: str, date_col: str,
+                        start: dt.date, end: dt.date, clock: dt.datetime, run_id: str,
+                        ignore_case_and_trailing_blanks: bool = False) -> DedupRun:
+    """Remove duplicates from the archive that ``store_by_month`` wrote to ``path``.
+
+    Only months of the range are read, and only those that lose rows are written:
+    each is replaced as a whole when the write commits.  ``folder`` receives
+    ``deletion_log``, whose rows carry ``run_id``, the clock and an id that is the same
+    in every repetition of the run, and ``run_log``.
+    """
+    with failures_logged(spark, schema, folder, date_col, start, end, "month", clock):
+        stored = read_stored_months(spark, path, schema)
+        lo, hi = widen_range(start, end, "month")
+        months = F.col(STORED_MONTH).between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
+        inside = stored.where(months).select(schema.names)
+        gone = materialize(superseded_ids(inside, business_key(inside), "id", ignore_case_and_trailing_blanks),
+                           "dedup-removed-ids")
+        write_table(stamp_audit(inside.join(gone, "id", "left_semi").select(schema.names), run_id, clock, ["id"]),
+                    f"{folder}/deletion_log", "overwrite")
+        log = spark.read.parquet(f"{folder}/deletion_log")
+        # One value per month of the range at most.
+        touched = [row[0] for row in log.select(month_number(F.col(date_col))).distinct().collect()]
+        if touched:
+            survivors = stored.where(F.col(STORED_MONTH).isin(touched)).join(gone, "id", "left_anti")
+            write_table(survivors.select(*schema.names, STORED_MONTH).hint("rebalance", STORED_MONTH), path,
+                        "overwrite", [STORED_MONTH])
+        period_run_log(spark, log, date_col, start, end, "month", clock, max(clock, dt.datetime.now())) \
+            .write.mode("overwrite").parquet(f"{folder}/run_log")
+    return DedupRun(read_stored_months(spark, path, schema).select(schema.names), log,
+                    spark.read.parquet(f"{folder}/run_log"))

@@ -328,3 +328,31 @@ def test_maintenance_helpers(spark):
     kept = sorted((r.venue, r.market_segment or "")
                   for r in filter_venues(pos, ["V1"], "V2", ["IRS"]).collect())
     assert kept == [("V1", "IRS"), ("V2", ""), ("V2", "FX")]
+
+
+def test_stored_archive_rewrites_only_months_that_lose_rows(spark, tmp_path):
+    from millrace.plans.archive_dedup import dedup_stored_months, read_stored_months, store_by_month
+    rows = [(1, D(2024, 1, 5), "a"), (2, D(2024, 1, 5), "a"), (3, D(2024, 2, 5), "a"), (4, D(2024, 3, 5), None),
+            (5, D(2024, 3, 5), None), (6, None, "a"), (7, None, "a"), (8, D(2024, 4, 1), "b"), (9, D(2024, 4, 1), "b")]
+    df = spark.createDataFrame(rows, "id BIGINT, report_date DATE, a STRING")
+    path, logs = tmp_path / "archive", str(tmp_path / "logs")
+    store_by_month(df, str(path), "report_date")
+
+    def files():
+        return {folder.name: {file.name for file in folder.glob("part-*")} for folder in path.glob("stored_month=*")}
+    before = files()
+
+    def run():
+        return dedup_stored_months(spark, str(path), df.schema, logs, "report_date", D(2024, 1, 10), D(2024, 3, 20),
+                                   dt.datetime(2025, 7, 1), "run-1")
+    first = run()
+    assert {row.id for row in first.table.collect()} == {2, 3, 5, 6, 7, 8, 9}
+    assert {(row.id, row.run_id) for row in first.deletion_log.collect()} == {(1, "run-1"), (4, "run-1")}
+    assert {row.period_start.month: row.duplicates_found for row in first.run_log.collect()} == {1: 1, 2: 0, 3: 1}
+    after = files()
+    assert {name for name in before if before[name] != after[name]} == {"stored_month=202401", "stored_month=202403"}
+    assert run().deletion_log.count() == 0 and files() == after
+
+    empty = str(tmp_path / "empty")
+    store_by_month(df.limit(0), empty, "report_date")
+    assert read_stored_months(spark, empty, df.schema).count() == 0
