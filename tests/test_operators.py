@@ -356,3 +356,18 @@ def test_stored_archive_rewrites_only_months_that_lose_rows(spark, tmp_path):
     empty = str(tmp_path / "empty")
     store_by_month(df.limit(0), empty, "report_date")
     assert read_stored_months(spark, empty, df.schema).count() == 0
+
+
+def test_current_orders_without_changes_and_with_damaged_ones(spark, tmp_path):
+    import pytest
+    from millrace.plans.orders import ORDER_VALUES
+    from millrace.streaming.orders import current_table
+    initial, out = str(tmp_path / "initial"), str(tmp_path / "out")
+    spark.range(3).select(*(F.col("id").alias(name) for name in ORDER_VALUES)).write.parquet(initial)
+    assert current_table(spark, out, initial).count() == 3
+    (tmp_path / "out" / "changes" / "epoch=0" / "_temporary").mkdir(parents=True)
+    assert current_table(spark, out, initial).count() == 3
+    # Made-up changes that lack the order columns.
+    spark.range(1).write.parquet(f"{out}/changes/epoch=1")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        current_table(spark, out, initial).count()
