@@ -264,7 +264,6 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
     """
     from pyspark.sql.utils import AnalysisException
 
-    from millrace.functions.formatting import format_report
     from millrace.session import materialize
 
     try:
@@ -281,9 +280,6 @@ def update_report_history(spark, positions: DataFrame, firms: DataFrame, history
         return new
     # Published first: if that fails, the months are still pending next time.
     history = new if last is None else spark.read.parquet(history_path).unionByName(new)
-    formatted = format_report(history, "date", REPORT_COLUMNS[1:11], REPORT_COLUMNS[11:])
-    for name in (f"concentration_{as_of.strftime('%Y%m%d')}", "concentration_current"):
-        formatted.coalesce(1).write.mode("overwrite").option("header", True) \
-            .csv(f"{publish_root}/{name}")
+    publish_report(history, publish_root, as_of)
     new.write.mode("append").parquet(history_path)
     return new

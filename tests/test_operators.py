@@ -276,8 +276,8 @@ def test_report_history_publishes_dated_and_current_copies(spark, sf001, tmp_pat
     for name in ("concentration_20250701", "concentration_current"):
         rows = spark.read.option("header", True).csv(f"{pub}/{name}").collect()
         assert len(rows) == n
-        assert all(r["fo_top5"] is None or r["fo_top5"].endswith("%") for r in rows)
-        assert all("/" in r["date"] for r in rows)
+        assert all(r["Top5 % Futures"] is None or r["Top5 % Futures"].endswith("%") for r in rows)
+        assert all("/" in r["Business Date"] for r in rows)
 
 
 def test_order_stream_state_resolves_and_compacts(spark, tmp_path):
