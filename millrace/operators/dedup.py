@@ -12,8 +12,9 @@ Two strategies, chosen by what the caller needs:
   With a ``bucket_width`` the numbering runs inside (key, id range) windows
   plus counts of higher ranges, so a hot key is spread over many tasks.
 
-NULL equals NULL in both (grouping and window partitioning treat NULLs as one
-value).  With ``ignore_case_and_trailing_blanks`` text keys compare the way a
+Rows are grouped by :func:`compact_key`, a digest of the key columns, so the
+shuffles carry 16 bytes instead of some twenty columns.  NULL equals NULL in
+both strategies.  With ``ignore_case_and_trailing_blanks`` text keys compare the way a
 case-insensitive warehouse collation does, while rows keep their own values.
 """
 
@@ -23,7 +24,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import (
+    BinaryType, BooleanType, DateType, DecimalType, DoubleType, FloatType, IntegralType, StringType, TimestampNTZType,
+)
+
+# Types whose text form tells any two different values apart.
+TEXT_IS_EXACT = (BinaryType, BooleanType, DateType, DecimalType, IntegralType, TimestampNTZType)
 
 
 def business_key(df: DataFrame, exclude: Sequence[str] = ("id",)) -> list[str]:
@@ -44,6 +50,29 @@ def key_columns(df: DataFrame, keys: Sequence[str],
     return out
 
 
+def compact_key(df: DataFrame, keys: Sequence[str],
+                ignore_case_and_trailing_blanks: bool = False) -> list[Column]:
+    """Columns that are equal exactly where the key columns are, but narrow.
+
+    The first 16 bytes of a SHA-256 stand for all simple columns; every value goes
+    in with its length and NULL with a mark of its own, so neighbouring columns
+    cannot be confused.  Columns of other types stay as they are.
+    """
+    parts, rest = [], []
+    for k, c in zip(keys, key_columns(df, keys, ignore_case_and_trailing_blanks)):
+        kind = df.schema[k].dataType
+        if isinstance(kind, (DoubleType, FloatType)):
+            c = c + F.lit(0.0)  # makes -0.0 equal to 0.0, as grouping does
+        elif not isinstance(kind, TEXT_IS_EXACT) and kind != StringType():
+            rest.append(c)
+            continue
+        value = c.cast("string").cast("binary")
+        sized = F.concat(F.octet_length(value).cast("string").cast("binary"), F.lit(b":"), value)
+        parts.append(F.coalesce(sized, F.lit(b"-")))
+    digest = F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16).alias("_key_digest")
+    return [digest, *rest] if parts else rest
+
+
 def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
     """A 64-bit hash of the key that tells NULL apart from any value and
     keeps column positions, e.g. for approximate distinct counts."""
@@ -69,12 +98,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: str = "id",
 
 
 def superseded_ids(df: DataFrame, keys: Sequence[str], order: str = "id",
-                   ignore_case_and_trailing_blanks: bool = False) -> DataFrame:
-    """The ``order`` values that are not the greatest of their key group, and
-    nothing else: what a removal has to look up."""
-    kcols = key_columns(df, keys, ignore_case_and_trailing_blanks)
-    latest = df.groupBy(*kcols).agg(F.max(order).alias(order)).select(order)
-    return df.select(order).join(latest, order, "left_anti")
+                   ignore_case_and_trailing_blanks: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """The ``order`` values that are not the greatest of their key group, each once,
+    with the columns to ``carry`` and nothing else: what a removal has to look up."""
+    latest = df.groupBy(*compact_key(df, keys, ignore_case_and_trailing_blanks)).agg(F.max(order).alias(order))
+    return df.select(order, *carry).join(latest.select(order), order, "left_anti").distinct()
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: str = "id",
@@ -107,22 +135,23 @@ def duplicate_positions(df: DataFrame, keys: Sequence[str], order: str = "id",
                         bucket_width: int = 1 << 16) -> DataFrame:
     """(``order``, dup_rank, group_size, is_duplicate) for every row, ranked
     by (key, range of ``order``) windows over narrow rows: only the order
-    value, the encoded key and its range are shuffled."""
-    kcols = key_columns(df, keys, ignore_case_and_trailing_blanks)
+    value, the compact key and its range are shuffled.  Rows in higher ranges
+    are looked up only for keys that have rows in several ranges."""
     # A struct key: struct equality and hashing treat NULL fields as equal.
-    base = df.select(F.col(order), F.struct(*kcols).alias("_key"),
+    base = df.select(F.col(order), F.struct(*compact_key(df, keys, ignore_case_and_trailing_blanks)).alias("_key"),
                      F.floor(F.col(order) / F.lit(bucket_width)).alias("_bucket"))
-    inside = Window.partitionBy("_key", "_bucket").orderBy(F.col(order).desc())
-    ranked = base.withColumn("_r", F.row_number().over(inside))
-    counts = base.groupBy("_key", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    higher = (Window.partitionBy("_key").orderBy(F.col("_bucket").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.select("_key", "_bucket",
-                           F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"),
-                           F.sum("_n").over(Window.partitionBy("_key")).alias("_size"))
-    rank = (F.col("_above") + F.col("_r")).cast("int")
-    return (ranked.join(counts, ["_key", "_bucket"])
-            .select(order, rank.alias("dup_rank"), F.col("_size").cast("int").alias("group_size"),
+    inside = Window.partitionBy("_key", "_bucket")
+    ranked = base.select("*", F.row_number().over(inside.orderBy(F.col(order).desc())).alias("_r"),
+                         F.count(F.lit(1)).over(inside).alias("_n"))
+    of_key = Window.partitionBy("_key")
+    higher = of_key.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    several = (ranked.where("_r = 1")
+               .select("_key", "_bucket", "_n", F.sum("_n").over(higher).alias("_above"),
+                       F.sum("_n").over(of_key).alias("_size"))
+               .where("_size > _n").drop("_n"))
+    rank = (F.coalesce("_above", F.lit(0)) + F.col("_r")).cast("int")
+    return (ranked.join(several, ["_key", "_bucket"], "left")
+            .select(order, rank.alias("dup_rank"), F.coalesce("_size", "_n").cast("int").alias("group_size"),
                     (rank > 1).alias("is_duplicate")))
 
 

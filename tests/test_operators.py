@@ -371,3 +371,14 @@ def test_current_orders_without_changes_and_with_damaged_ones(spark, tmp_path):
     spark.range(1).write.parquet(f"{out}/changes/epoch=1")
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         current_table(spark, out, initial).count()
+
+
+def test_archive_ranks_count_no_key_beside_the_ranking(spark):
+    from millrace.operators.dedup import duplicate_positions
+    rows = [(1, "ab", "c", 0.0), (2, "a", "bc", 0.0), (9, "ab", "c", -0.0), (30, "ab", "c", 0.0), (4, None, "c", 0.0),
+            (5, "", "c", 0.0), (6, None, "c", 0.0), (7, "c", None, None), (8, "-", "c", None)]
+    df = spark.createDataFrame(rows, "id BIGINT, a STRING, b STRING, x DOUBLE")
+    found = duplicate_positions(df, ["a", "b", "x"], bucket_width=8)
+    assert {row.id: (row.dup_rank, row.group_size) for row in found.collect()} == {
+        30: (1, 3), 9: (2, 3), 1: (3, 3), 6: (1, 2), 4: (2, 2), 2: (1, 1), 5: (1, 1), 7: (1, 1), 8: (1, 1)}
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
