@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from millrace.functions.dates import literal_calendar, month_end, ntz_literal, widen_range
 from millrace.operators.dedup import business_key, keep_latest, superseded_ids
 from millrace.operators.maintenance import stamp_audit
-from millrace.session import materialize
+from millrace.session import materialize, run_folder
 from millrace.sources.tables import write_table
 
 RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
@@ -40,6 +40,8 @@ RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
 
 
 STORED_MONTH = "stored_month"
+# Removed ids that are looked up at once, by handing them to every task.
+IDS_AT_ONCE = 2_000_000
 
 
 class DedupResult(NamedTuple):
@@ -170,6 +172,30 @@ def read_stored_months(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(StructType([*schema.fields, StructField(STORED_MONTH, IntegerType())])).parquet(path)
 
 
+def mark_stored_months(stored: DataFrame, gone: DataFrame) -> DataFrame:
+    """The months of ``stored`` that lose rows, with ``is_removed`` set on those in ``gone``.
+
+    A few months are marked at a time, so that their removed ids fit into every task
+    and the rows stay where they are stored.  A month with more than ``IDS_AT_ONCE``
+    removed ids is joined by id instead.
+    """
+    path = run_folder(stored.sparkSession, "dedup-marked")
+    batches: list[tuple[int, list[int]]] = []
+    # One value per month of the range at most.
+    for month, n in gone.groupBy(STORED_MONTH).count().orderBy(STORED_MONTH).collect():
+        if batches and batches[-1][0] + n <= IDS_AT_ONCE:
+            batches[-1] = (batches[-1][0] + n, [*batches[-1][1], month])
+        else:
+            batches.append((n, [month]))
+    for n, months in batches:
+        ids = gone.where(F.col(STORED_MONTH).isin(months)).select("id", F.lit(True).alias("is_removed"))
+        (stored.where(F.col(STORED_MONTH).isin(months)).join(F.broadcast(ids) if n <= IDS_AT_ONCE else ids, "id", "left")
+         .write.mode("append").option("compression", "zstd").parquet(path))
+    if not batches:
+        return stored.where("false").withColumn("is_removed", F.lit(True))
+    return stored.sparkSession.read.parquet(path)
+
+
 def dedup_stored_months(spark: SparkSession, path: str, schema: StructType, folder: str, date_col: str,
                         start: dt.date, end: dt.date, clock: dt.datetime, run_id: str,
                         ignore_case_and_trailing_blanks: bool = False) -> DedupRun:
@@ -184,18 +210,15 @@ def dedup_stored_months(spark: SparkSession, path: str, schema: StructType, fold
         stored = read_stored_months(spark, path, schema)
         lo, hi = widen_range(start, end, "month")
         months = F.col(STORED_MONTH).between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
-        inside = stored.where(months).select(schema.names)
-        gone = materialize(superseded_ids(inside, business_key(inside), "id", ignore_case_and_trailing_blanks),
-                           "dedup-removed-ids")
-        write_table(stamp_audit(inside.join(gone, "id", "left_semi").select(schema.names), run_id, clock, ["id"]),
+        inside = stored.where(months)
+        gone = materialize(superseded_ids(inside, [name for name in schema.names if name != "id"], "id", ignore_case_and_trailing_blanks,
+                                          [STORED_MONTH]), "dedup-removed-ids")
+        marked = mark_stored_months(stored, gone)
+        write_table(stamp_audit(marked.where("is_removed").select(schema.names), run_id, clock, ["id"]),
                     f"{folder}/deletion_log", "overwrite")
         log = spark.read.parquet(f"{folder}/deletion_log")
-        # One value per month of the range at most.
-        touched = [row[0] for row in log.select(month_number(F.col(date_col))).distinct().collect()]
-        if touched:
-            survivors = stored.where(F.col(STORED_MONTH).isin(touched)).join(gone, "id", "left_anti")
-            write_table(survivors.select(*schema.names, STORED_MONTH).hint("rebalance", STORED_MONTH), path,
-                        "overwrite", [STORED_MONTH])
+        write_table(marked.where("is_removed is null").select(*schema.names, STORED_MONTH), path,
+                    "overwrite", [STORED_MONTH])
         period_run_log(spark, log, date_col, start, end, "month", clock, max(clock, dt.datetime.now())) \
             .write.mode("overwrite").parquet(f"{folder}/run_log")
     return DedupRun(read_stored_months(spark, path, schema).select(schema.names), log,

@@ -382,3 +382,16 @@ def test_archive_ranks_count_no_key_beside_the_ranking(spark):
     assert {row.id: (row.dup_rank, row.group_size) for row in found.collect()} == {
         30: (1, 3), 9: (2, 3), 1: (3, 3), 6: (1, 2), 4: (2, 2), 2: (1, 1), 5: (1, 1), 7: (1, 1), 8: (1, 1)}
     assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_months_are_marked_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    from millrace.plans import archive_dedup as A
+    rows = [(10 * month + copy, D(2024, month, 5), "a") for month in range(1, 5) for copy in range(month)]
+    df = spark.createDataFrame(rows, "id BIGINT, report_date DATE, a STRING")
+    monkeypatch.setattr(A, "IDS_AT_ONCE", 2)  # month 4 loses three rows, more than fit at once
+    path = str(tmp_path / "archive")
+    A.store_by_month(df, path, "report_date")
+    run = A.dedup_stored_months(spark, path, df.schema, str(tmp_path / "logs"), "report_date", D(2024, 1, 1),
+                                D(2024, 4, 30), dt.datetime(2025, 7, 1), "run-1")
+    assert sorted(row.id for row in run.table.collect()) == [10, 21, 32, 43]
+    assert sorted(row.id for row in run.deletion_log.collect()) == [20, 30, 31, 40, 41, 42]
