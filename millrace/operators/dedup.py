@@ -88,9 +88,7 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: str = "id",
 
     ``order`` must be unique (a load id).
     """
-    kcols = key_columns(df, keys, ignore_case_and_trailing_blanks)
-    survivors = (df.select(*kcols, F.col(order))
-                 .groupBy(*[c for c in (f"_k_{k}" for k in keys)])
+    survivors = (df.groupBy(*compact_key(df, keys, ignore_case_and_trailing_blanks))
                  .agg(F.max(order).alias(order))
                  .select(order, F.lit(True).alias("is_survivor")))
     return (df.join(survivors, order, "left")

@@ -395,3 +395,11 @@ def test_stored_months_are_marked_a_few_at_a_time(spark, tmp_path, monkeypatch):
                                 D(2024, 4, 30), dt.datetime(2025, 7, 1), "run-1")
     assert sorted(row.id for row in run.table.collect()) == [10, 21, 32, 43]
     assert sorted(row.id for row in run.deletion_log.collect()) == [20, 30, 31, 40, 41, 42]
+
+
+def test_removal_groups_by_a_digest_of_the_key(spark):
+    df = spark.createDataFrame([(1, D(2024, 1, 5), "a"), (2, D(2024, 1, 5), "a")], "id BIGINT, report_date DATE, a STRING")
+    kept = remove_duplicates(df, "report_date", D(2024, 1, 1), D(2024, 1, 31)).survivors
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "sha2(" in plan and "hashpartitioning(_k_" not in plan
+    assert [row.id for row in kept.collect()] == [2]
