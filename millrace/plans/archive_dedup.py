@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from millrace.functions.dates import literal_calendar, month_end, ntz_literal, widen_range
 from millrace.operators.dedup import business_key, keep_latest, superseded_ids
 from millrace.operators.maintenance import stamp_audit
-from millrace.session import materialize, run_folder
+from millrace.session import discard, materialize, run_folder
 from millrace.sources.tables import write_table
 
 RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
@@ -137,15 +137,15 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
     never the path ``archive`` was read from) and ``run_log``.
     """
     with failures_logged(spark, archive.schema, folder, date_col, start, end, grain, clock):
-        # Only the removed ids are stored in between: both writes look them up.
         inside = archive.where(in_range(date_col, *widen_range(start, end, grain)))
         gone = materialize(superseded_ids(inside, business_key(archive), "id", ignore_case_and_trailing_blanks),
                            "dedup-removed-ids")
-        (archive.join(gone, "id", "left_semi").select(archive.columns)
-         .withColumn("deleted_at", ntz_literal(clock))
+        # Whole rows are looked up once; the log and the table are read from the marked copy.
+        marked = materialize(archive.join(gone.withColumn("is_removed", F.lit(True)), "id", "left"), "dedup-marked")
+        (marked.where("is_removed").select(archive.columns).withColumn("deleted_at", ntz_literal(clock))
          .write.mode("overwrite").parquet(f"{folder}/deletion_log"))
-        (archive.join(gone, "id", "left_anti").select(archive.columns)
-         .write.mode("overwrite").parquet(f"{folder}/table"))
+        marked.where("is_removed is null").select(archive.columns).write.mode("overwrite").parquet(f"{folder}/table")
+        discard(gone, marked)
         log = spark.read.parquet(f"{folder}/deletion_log")
         run_log = period_run_log(spark, log, date_col, start, end, grain, clock,
                                  max(clock, dt.datetime.now()))

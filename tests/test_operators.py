@@ -403,3 +403,22 @@ def test_removal_groups_by_a_digest_of_the_key(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "sha2(" in plan and "hashpartitioning(_k_" not in plan
     assert [row.id for row in kept.collect()] == [2]
+
+
+def looked_up_rows(spark, monkeypatch, folder, **options):
+    """A small run, and the columns of every table it stored on the way."""
+    from millrace.plans import archive_dedup as A
+    stored = []
+    keep = A.materialize
+    monkeypatch.setattr(A, "materialize", lambda df, label: stored.append(df.columns) or keep(df, label))
+    rows = [(1, D(2024, 1, 5), "a"), (1, D(2024, 1, 5), "a"), (2, D(2024, 1, 5), "A "), (3, D(2024, 1, 5), "a"), (4, None, "a")]
+    df = spark.createDataFrame(rows, "id BIGINT, report_date DATE, a STRING")
+    run = A.run_dedup(spark, df, str(folder), "report_date", D(2024, 1, 1), D(2024, 2, 29), "month",
+                      dt.datetime(2025, 7, 1), **options)
+    return run, stored
+
+
+def test_removal_looks_whole_rows_up_once(spark, tmp_path, monkeypatch):
+    run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run")
+    assert stored == [["id"], ["id", "report_date", "a", "is_removed"]]
+    assert sorted(row.id for row in run.table.collect()) == [2, 3, 4]
