@@ -422,3 +422,8 @@ def test_removal_looks_whole_rows_up_once(spark, tmp_path, monkeypatch):
     run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run")
     assert stored == [["id"], ["id", "report_date", "a", "is_removed"]]
     assert sorted(row.id for row in run.table.collect()) == [2, 3, 4]
+
+
+def test_removal_by_folded_text_looks_whole_rows_up_once(spark, tmp_path, monkeypatch):
+    run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run", ignore_case_and_trailing_blanks=True)
+    assert len(stored) == 2 and sorted(row.id for row in run.table.collect()) == [3, 4]
