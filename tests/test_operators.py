@@ -427,3 +427,9 @@ def test_removal_looks_whole_rows_up_once(spark, tmp_path, monkeypatch):
 def test_removal_by_folded_text_looks_whole_rows_up_once(spark, tmp_path, monkeypatch):
     run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run", ignore_case_and_trailing_blanks=True)
     assert len(stored) == 2 and sorted(row.id for row in run.table.collect()) == [3, 4]
+
+
+def test_deletion_log_is_read_from_the_marked_rows(spark, tmp_path, monkeypatch):
+    run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run")
+    assert "is_removed" in stored[-1] and run.deletion_log.columns == ["id", "report_date", "a", "deleted_at"]
+    assert [row.id for row in run.deletion_log.collect()] == [1, 1]
