@@ -433,3 +433,9 @@ def test_deletion_log_is_read_from_the_marked_rows(spark, tmp_path, monkeypatch)
     run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run")
     assert "is_removed" in stored[-1] and run.deletion_log.columns == ["id", "report_date", "a", "deleted_at"]
     assert [row.id for row in run.deletion_log.collect()] == [1, 1]
+
+
+def test_run_log_counts_the_marked_rows(spark, tmp_path, monkeypatch):
+    run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run")
+    assert "is_removed" in stored[-1]
+    assert {row.period_start.month: row.duplicates_found for row in run.run_log.collect()} == {1: 2, 2: 0}
