@@ -125,3 +125,15 @@ def test_declared_state_schemas_fit_what_is_written(spark):
     for name, rows in {"records": feed_load.final_target(parsed, catalog), "pointers": pointers}.items():
         declared = spark.createDataFrame([], feed_load.STATE_SCHEMAS[name]).schema
         assert declared.simpleString() == rows.schema.simpleString()
+
+
+def test_streamed_load_reads_no_earlier_batch_and_caches_no_catalog(spark, tmp_path, monkeypatch):
+    from millrace.plans import feed_load as L
+    from millrace.streaming import feed as S
+    catalogs = []
+    check = L.parse_and_check
+    monkeypatch.setattr(L, "parse_and_check", lambda *given: catalogs.append(check(*given)) or catalogs[-1])
+    read = []
+    monkeypatch.setattr(L, "current_target", lambda *given: read.append(given))
+    S._load_batch(str(tmp_path / "state"))(spark.createDataFrame([], S.LINE_SCHEMA), 0)
+    assert not read and not catalogs[0].catalog.is_cached
