@@ -42,6 +42,8 @@ RUN_LOG_SCHEMA = ("log_id BIGINT, period_start DATE, period_end DATE, "
 STORED_MONTH = "stored_month"
 # Removed ids that are looked up at once, by handing them to every task.
 IDS_AT_ONCE = 2_000_000
+# Rows, of 64 bits each, in the table that tells which ids were certainly not removed; a power of two.
+SCREEN_ROWS = 1 << 21
 
 
 class DedupResult(NamedTuple):
@@ -128,6 +130,20 @@ def failures_logged(spark: SparkSession, schema: StructType, folder: str, date_c
         raise
 
 
+def screened(archive: DataFrame, gone: DataFrame) -> DataFrame:
+    """``archive`` with ``may_be_removed``, which is false only on rows whose id is not in ``gone``.
+
+    Every removed id sets one bit of a table that fits into every task, however many
+    ids there are.  So most rows stay where they are stored: only the others have to
+    be looked up by id, which shuffles them whole.
+    """
+    slot = F.expr(f"xxhash64(id) & {SCREEN_ROWS - 1}L")
+    bit = F.expr("shiftleft(1L, cast(shiftright(xxhash64(id), 32) & 63 as int))")
+    screen = gone.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    return (archive.withColumn("_slot", slot).join(F.broadcast(screen), "_slot", "left")
+            .select(*archive.columns, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)).alias("may_be_removed")))
+
+
 def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: str,
               start: dt.date, end: dt.date, grain: str, clock: dt.datetime,
               ignore_case_and_trailing_blanks: bool = False) -> DedupRun:
@@ -140,11 +156,15 @@ def run_dedup(spark: SparkSession, archive: DataFrame, folder: str, date_col: st
         inside = archive.where(in_range(date_col, *widen_range(start, end, grain)))
         gone = materialize(superseded_ids(inside, business_key(archive), "id", ignore_case_and_trailing_blanks),
                            "dedup-removed-ids")
-        # Whole rows are looked up once; the log and the table are read from the marked copy.
-        marked = materialize(archive.join(gone.withColumn("is_removed", F.lit(True)), "id", "left"), "dedup-marked")
+        # Rows that may be removed are looked up once; the log and the table read them from the marked copy.
+        rows = screened(archive, gone)
+        marked = materialize(rows.where("may_be_removed").select(archive.columns)
+                             .join(gone.withColumn("is_removed", F.lit(True)), "id", "left"), "dedup-marked")
         (marked.where("is_removed").select(archive.columns).withColumn("deleted_at", ntz_literal(clock))
          .write.mode("overwrite").parquet(f"{folder}/deletion_log"))
-        marked.where("is_removed is null").select(archive.columns).write.mode("overwrite").parquet(f"{folder}/table")
+        (rows.where("not may_be_removed").select(archive.columns)
+         .unionByName(marked.where("is_removed is null").select(archive.columns))
+         .write.mode("overwrite").parquet(f"{folder}/table"))
         discard(gone, marked)
         log = spark.read.parquet(f"{folder}/deletion_log")
         run_log = period_run_log(spark, log, date_col, start, end, grain, clock,

@@ -439,3 +439,27 @@ def test_run_log_counts_the_marked_rows(spark, tmp_path, monkeypatch):
     run, stored = looked_up_rows(spark, monkeypatch, tmp_path / "run")
     assert "is_removed" in stored[-1]
     assert {row.period_start.month: row.duplicates_found for row in run.run_log.collect()} == {1: 2, 2: 0}
+
+
+def run_with_few_copies(spark, monkeypatch, folder, **options):
+    """400 rows of which every hundredth has an older copy, and the rows that were looked up by id."""
+    from millrace.plans import archive_dedup as A
+    counts = {}
+    keep = A.materialize
+
+    def counted(df, label):
+        table = keep(df, label)
+        counts[label] = table.count()
+        return table
+    monkeypatch.setattr(A, "materialize", counted)
+    rows = [(i, D(2024, 1 + i % 3, 5), f"t{i}") for i in range(400)] + [(-i, D(2024, 1 + i % 3, 5), f"t{i}") for i in (100, 200, 300)]
+    df = spark.createDataFrame([*rows, (None, D(2024, 1, 5), "no id")], "id BIGINT, report_date DATE, a STRING")
+    run = A.run_dedup(spark, df, str(folder), "report_date", D(2024, 1, 1), D(2024, 2, 29), "month",
+                      dt.datetime(2025, 7, 1), **options)
+    return run, counts["dedup-marked"]
+
+
+def test_removal_by_folded_text_leaves_certain_rows_in_place(spark, tmp_path, monkeypatch):
+    run, looked_up = run_with_few_copies(spark, monkeypatch, tmp_path / "run", ignore_case_and_trailing_blanks=True)
+    assert looked_up < 10
+    assert {row.id for row in run.table.collect()} == {None, -200, *range(400)} and run.table.count() == 402
