@@ -463,3 +463,8 @@ def test_removal_by_folded_text_leaves_certain_rows_in_place(spark, tmp_path, mo
     run, looked_up = run_with_few_copies(spark, monkeypatch, tmp_path / "run", ignore_case_and_trailing_blanks=True)
     assert looked_up < 10
     assert {row.id for row in run.table.collect()} == {None, -200, *range(400)} and run.table.count() == 402
+
+
+def test_deletion_log_needs_no_lookup_of_certain_rows(spark, tmp_path, monkeypatch):
+    run, looked_up = run_with_few_copies(spark, monkeypatch, tmp_path / "run")
+    assert looked_up < 10 and sorted(row.id for row in run.deletion_log.collect()) == [-300, -100]
