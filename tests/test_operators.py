@@ -468,3 +468,9 @@ def test_removal_by_folded_text_leaves_certain_rows_in_place(spark, tmp_path, mo
 def test_deletion_log_needs_no_lookup_of_certain_rows(spark, tmp_path, monkeypatch):
     run, looked_up = run_with_few_copies(spark, monkeypatch, tmp_path / "run")
     assert looked_up < 10 and sorted(row.id for row in run.deletion_log.collect()) == [-300, -100]
+
+
+def test_run_log_needs_no_lookup_of_certain_rows(spark, tmp_path, monkeypatch):
+    run, looked_up = run_with_few_copies(spark, monkeypatch, tmp_path / "run")
+    assert looked_up < 10
+    assert {row.period_start.month: row.duplicates_found for row in run.run_log.collect()} == {1: 0, 2: 2}
