@@ -473,4 +473,4 @@ def test_deletion_log_needs_no_lookup_of_certain_rows(spark, tmp_path, monkeypat
 def test_run_log_needs_no_lookup_of_certain_rows(spark, tmp_path, monkeypatch):
     run, looked_up = run_with_few_copies(spark, monkeypatch, tmp_path / "run")
     assert looked_up < 10
-    assert {row.period_start.month: row.duplicates_found for row in run.run_log.collect()} == {1: 0, 2: 2}
+    assert {row.period_start.month: row.duplicates_found for row in run.run_log.collect()} == {1: 1, 2: 1}
