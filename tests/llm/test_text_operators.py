@@ -246,3 +246,17 @@ def test_long_sketches_part_unrelated_long_texts_and_keep_similar_ones(spark):
     found = {tuple(row) for row in jaccard_join.long_sketches_allow(pairs, sets, 80).collect()}
     assert found == {(0, 1)}
     assert {tuple(row) for row in jaccard_join.long_sketches_allow(pairs, sets, 66).collect()} >= {(0, 1), (0, 2)}
+
+
+def test_a_common_phrase_brings_no_unrelated_texts_together(spark):
+    numbers = np.random.default_rng(6)
+    phrase = numbers.integers(0, 2**63, 12, dtype=np.uint64)
+    sets = [np.concatenate([phrase, numbers.integers(0, 2**63, 300, dtype=np.uint64)]) for _ in range(60)]
+    sets.append(np.concatenate([sets[0][:-15], numbers.integers(0, 2**63, 15, dtype=np.uint64)]))
+    described = [jaccard_join.segment_keys(np.unique(grams), 80) for grams in sets]
+    keyed = spark.createDataFrame([(node, keys.view(np.int64).tolist(), spare) for node, (keys, spare) in enumerate(described)],
+                                  "node bigint, keys array<bigint>, spare array<int>")
+    members = jaccard_join.bucket_members(keyed)
+    assert members.select("node").distinct().count() > 10
+    rarest = jaccard_join.rarest_buckets(members, keyed)
+    assert {tuple(row) for row in rarest.select("node", "least").distinct().collect()} == {(0, 0), (60, 0)}
